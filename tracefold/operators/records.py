@@ -142,3 +142,10 @@ def record_lines(messages: DataFrame) -> DataFrame:
     """Each record as the line ``key value``; a null prints as ``null``."""
     line = F.concat(F.coalesce("key", F.lit("null")), F.lit(" "), F.coalesce("value", F.lit("null")))
     return one_per_record(messages.select("msg_id", line.alias("line")))
+
+
+# DuckDB statement of record_lines over the same table, used as a test oracle.
+RECORD_LINES_SQL = """
+SELECT DISTINCT msg_id, coalesce(key, 'null') || ' ' || coalesce(value, 'null') AS line
+FROM span_messages
+"""

@@ -10,10 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tracefold.operators import commits as CM
 from tracefold.operators import fragments as FR
 from tracefold.operators import merge as MG
 from tracefold.operators import records as R
+from tracefold.operators import reports as RP
 from tracefold.operators import spans as SP
+from tracefold.operators import windows as WN
 from tracefold.sources import tables
 
 
@@ -109,3 +112,125 @@ def merge_id_sets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def merge_traces(spark: SparkSession, base_dir: str) -> DataFrame:
     return MG.merge_fragments(FR.fragments(_messages(spark, base_dir)))
+
+
+# Reports -------------------------------------------------------------------
+
+def duplicate_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RP.duplicate_records(tables.read_table(spark, base_dir, "span_messages"))
+
+
+def partition_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RP.partition_load(_messages(spark, base_dir))
+
+
+def hourly_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RP.hourly_volume(_messages(spark, base_dir))
+
+
+def shipper_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RP.shipper_volume(_messages(spark, base_dir))
+
+
+def key_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RP.key_mismatches(_messages(spark, base_dir))
+
+
+def foreign_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RP.foreign_spans(_messages(spark, base_dir))
+
+
+def arrival_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RP.arrival_lag(_messages(spark, base_dir))
+
+
+def service_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RP.service_totals(_messages(spark, base_dir))
+
+
+def service_latency_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RP.service_latency_quantiles(_messages(spark, base_dir))
+
+
+def distinct_users_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RP.distinct_users_per_hour(_messages(spark, base_dir))
+
+
+def duration_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RP.duration_reconciliation(_messages(spark, base_dir))
+
+
+def slowest_traces(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RP.slowest_traces(_messages(spark, base_dir))
+
+
+def busiest_traces(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RP.busiest_traces(_messages(spark, base_dir))
+
+
+def url_parts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RP.url_parts(_messages(spark, base_dir))
+
+
+def url_params(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RP.url_params(_messages(spark, base_dir))
+
+
+def user_trace_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RP.user_trace_index(merge_traces(spark, base_dir))
+
+
+def order_trace_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RP.order_trace_index(merge_traces(spark, base_dir))
+
+
+def user_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RP.user_activity(merge_traces(spark, base_dir))
+
+
+def top_error_endpoints(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RP.top_error_endpoints(_messages(spark, base_dir))
+
+
+def endpoint_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RP.endpoint_status_counts(_messages(spark, base_dir))
+
+
+def error_rate_by_service(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RP.error_rate_by_service(_messages(spark, base_dir))
+
+
+# Consumer offsets ----------------------------------------------------------
+
+def consumer_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    return CM.consumer_lag(tables.read_table(spark, base_dir, "span_messages"), tables.commits(spark, base_dir))
+
+
+def resume_after_commit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return CM.resume_after_commit(tables.read_table(spark, base_dir, "span_messages"), tables.commits(spark, base_dir))
+
+
+def commit_regressions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return CM.commit_regressions(tables.commits(spark, base_dir))
+
+
+# Arrival windows -----------------------------------------------------------
+
+def window_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    return WN.window_snapshot(_messages(spark, base_dir))
+
+
+def fresh_traces(spark: SparkSession, base_dir: str) -> DataFrame:
+    return WN.fresh_traces(_messages(spark, base_dir))
+
+
+def freshness_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return WN.freshness_counts(_messages(spark, base_dir))
+
+
+def sample_traces(spark: SparkSession, base_dir: str) -> DataFrame:
+    return WN.sample_traces(_messages(spark, base_dir))
+
+
+def sliding_traces(spark: SparkSession, base_dir: str) -> DataFrame:
+    return WN.sliding_traces(_messages(spark, base_dir))
