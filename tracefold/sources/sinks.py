@@ -70,8 +70,21 @@ class TraceTable:
         return path_exists(self.spark, self.path)
 
 
+ORDER_TYPE = T.StructType([
+    T.StructField("arrival_ts", T.TimestampType()),
+    T.StructField("kafka_partition", T.IntegerType()),
+    T.StructField("kafka_offset", T.LongType()),
+    T.StructField("pos", T.IntegerType()),
+])
+
+
 class DetailStore:
-    """Span details partitioned by day, upserted by (day, span id)."""
+    """Span details partitioned by day, upserted by (day, span id).
+
+    Each row keeps the order key of the record it came from (arrival time,
+    partition, offset, position; null for rows loaded as they were), so
+    batches that arrive out of order still leave the latest record's row.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -79,7 +92,12 @@ class DetailStore:
 
     def _schema(self) -> T.StructType:
         fields = [f for f in DETAIL_SCHEMA.fields if f.name != "day"]
-        return T.StructType([*fields, T.StructField("src_batch", T.LongType()), T.StructField("day", T.StringType())])
+        return T.StructType([
+            *fields,
+            T.StructField("src_order", ORDER_TYPE),
+            T.StructField("src_batch", T.LongType()),
+            T.StructField("day", T.StringType()),
+        ])
 
     def _write(self, rows: DataFrame) -> None:
         (rows.select(*[f.name for f in self._schema().fields])
@@ -89,7 +107,8 @@ class DetailStore:
          .parquet(self.path))
 
     def seed(self, stored: DataFrame) -> None:
-        self._write(stored.withColumn("src_batch", F.lit(-1).cast("bigint")))
+        self._write(stored.withColumn("src_order", F.lit(None).cast(ORDER_TYPE))
+                    .withColumn("src_batch", F.lit(-1).cast("bigint")))
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self._schema()).parquet(self.path)
@@ -98,14 +117,22 @@ class DetailStore:
         return self.read().select(*DETAIL_COLUMNS)
 
     def apply(self, new_rows: DataFrame, batch_id: int) -> None:
-        """Upsert the detail rows of one batch. ``new_rows`` carry the
-        ordering columns (arrival_ts, kafka_partition, kafka_offset, pos)."""
-        survivors = ST.surviving_details(new_rows).withColumn("src_batch", F.lit(batch_id).cast("bigint"))
-        touched = survivors.select("day").distinct()
+        """Upsert the detail rows of one batch. ``new_rows`` carry the order
+        columns (arrival_ts, kafka_partition, kafka_offset, pos)."""
+        new = new_rows.select(
+            *DETAIL_COLUMNS,
+            F.struct(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ORDER_TYPE.fields]).alias("src_order"),
+            F.lit(batch_id).cast("bigint").alias("src_batch"),
+        )
+        touched = new.select("day").distinct()
         base = self.read().join(touched, "day", "left_semi").where(F.col("src_batch") != batch_id)
-        replaced = survivors.where(F.col("id").isNotNull()).select("day", "id")
-        kept = base.join(replaced, ["day", "id"], "left_anti")
-        result = kept.unionByName(survivors.select(*kept.columns))
+        both = base.select(*new.columns).unionByName(new)
+        keyed = both.where(F.col("id").isNotNull())
+        rank = F.struct(F.col("src_order").isNotNull().alias("is_new"), F.col("src_order").alias("o"))
+        winners = keyed.groupBy("day", "id").agg(
+            F.max(F.struct(rank.alias("rank"), "serverCenter", "status", "doc", "src_order", "src_batch")).alias("w")
+        ).select("day", "id", "w.serverCenter", "w.status", "w.doc", "w.src_order", "w.src_batch")
+        result = winners.unionByName(both.where(F.col("id").isNull()).select(*winners.columns))
         # The result reads the folder it replaces: cut the lineage into the
         # shared checkpoint folder before overwriting.
         self._write(result.checkpoint(eager=True))

@@ -33,8 +33,9 @@ from tracefold.operators.records import one_per_record
 from tracefold.sources.sinks import DetailStore, TraceTable
 from tracefold.streaming.source import RecordSource, StreamSettings, read_records
 
-# How long after a record's arrival time a copy of it may still arrive.
-DEFAULT_DEDUP_DELAY = "6 hours"
+# Event-time watermark of the windowed jobs: how late (by arrival time) a
+# record may come and still count in its windows.
+DEFAULT_WATERMARK = "1 day"
 
 
 def _start(df: DataFrame, settings: StreamSettings, batch_fn, output_mode: str = "append") -> StreamingQuery:
@@ -51,9 +52,17 @@ def _start(df: DataFrame, settings: StreamSettings, batch_fn, output_mode: str =
     return query
 
 
-def distinct_records(records: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """Drop copies of a record across micro-batches. Copies share msg_id and
-    arrival time, so keying on both lets the watermark expire the state."""
+def distinct_records(records: DataFrame, delay: str | None = None) -> DataFrame:
+    """Drop copies of a record across micro-batches.
+
+    Without ``delay`` the dedup is exact and its state keeps every msg_id
+    (use the RocksDB state store for large topics). With ``delay``, copies
+    are assumed to arrive within that time of each other: keying on msg_id
+    and arrival time lets the watermark expire the state, but records later
+    than the watermark are dropped.
+    """
+    if delay is None:
+        return records.dropDuplicates(["msg_id"])
     return records.withWatermark("arrival_ts", delay).dropDuplicates(["msg_id", "arrival_ts"])
 
 
@@ -66,7 +75,7 @@ def ingest_job(spark: SparkSession, source: RecordSource, out_path: str, setting
     def land(df: DataFrame, batch_id: int) -> None:
         df.distinct().write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
 
-    return _start(read_records(spark, source, settings), settings, land)
+    return _start(distinct_records(read_records(spark, source, settings)), settings, land)
 
 
 def landed_records(spark: SparkSession, out_path: str) -> DataFrame:
@@ -106,7 +115,7 @@ def span_detail_job(spark: SparkSession, source: RecordSource, store_path: str,
         rows = one_per_record(SP.detail_rows(df, tz, "arrival_ts", "kafka_partition", "kafka_offset"))
         store.apply(rows, batch_id)
 
-    return _start(read_records(spark, source, settings), settings, upsert)
+    return _start(distinct_records(read_records(spark, source, settings)), settings, upsert)
 
 
 # Trace state ---------------------------------------------------------------
@@ -132,7 +141,7 @@ def trace_state_job(spark: SparkSession, source: RecordSource, table_path: str,
             parts = parts.unionByName(MG.summary_parts(prior))
         table.upsert(MG.fold_parts(MG.combine_parts(parts)), batch_id)
 
-    return _start(read_records(spark, source, settings), settings, merge)
+    return _start(distinct_records(read_records(spark, source, settings)), settings, merge)
 
 
 # Windowed summaries --------------------------------------------------------
@@ -166,7 +175,7 @@ def _finish_window_aggregate(df: DataFrame) -> DataFrame:
 
 def trace_summary_job(spark: SparkSession, source: RecordSource, table_path: str, settings: StreamSettings,
                       window: dt.timedelta = WN.WINDOW, slide: dt.timedelta | None = None,
-                      border: dt.timedelta = WN.BORDER, watermark: str = DEFAULT_DEDUP_DELAY) -> StreamingQuery:
+                      border: dt.timedelta = WN.BORDER, watermark: str = DEFAULT_WATERMARK) -> StreamingQuery:
     """Fresh per-trace summaries over a sliding arrival-time window, upserted
     by traceId. The slide defaults to the batch interval.
 
@@ -228,7 +237,7 @@ def trace_summary_counts(spark: SparkSession, table_path: str) -> DataFrame:
 def windowed_count_job(spark: SparkSession, source: RecordSource, table_path: str, settings: StreamSettings,
                        rows_of_batch, key: str, window: dt.timedelta, value: str, value_name: str,
                        count_name: str, output_mode: str = "update",
-                       watermark: str = DEFAULT_DEDUP_DELAY) -> StreamingQuery:
+                       watermark: str = DEFAULT_WATERMARK) -> StreamingQuery:
     """Sum ``weight`` per tumbling arrival-time window and ``key``, with the
     largest ``value``. ``rows_of_batch`` turns records into rows with
     ``arrival_ts``, ``key``, ``value`` and ``weight``. In append mode a window is written once complete
