@@ -154,3 +154,30 @@ def test_orphans_are_nodes_with_missing_parents(spark):
     nodes = G.span_nodes(tables.messages(spark, table_dir(FOLDER)))
     orphans = {(r.traceId, r.id) for r in G.orphan_spans(nodes).collect()}
     assert orphans <= {k for k, v in walk.items() if v == (None, None)}
+
+
+def _latest_fresh_by_fanout(spark, folder):
+    """The windowed job's result the long way: every window of every trace,
+    the fresh ones, the latest per trace."""
+    from pyspark.sql import Window
+    from tracefold.operators import windows as WN
+    sliding = WN.sliding_traces(tables.messages(spark, table_dir(folder)))
+    fresh = sliding.where(WN.is_fresh(F.col("timestamp"), F.col("window_end")))
+    w = Window.partitionBy("traceId").orderBy(F.col("window_end").desc())
+    return fresh.withColumn("r", F.row_number().over(w)).where("r = 1").drop("r")
+
+
+def test_freshest_windows_equal_the_fanout(spark):
+    from tracefold.operators import windows as WN
+    frags = FR.fragments(tables.messages(spark, table_dir(FOLDER)), "arrival_ts")
+    cols = ["window_end", *SUMMARY_COLUMNS]
+    assert _rows(WN.freshest_windows(frags), cols) == _rows(_latest_fresh_by_fanout(spark, FOLDER), cols)
+
+
+def test_trace_summary_stream_equals_the_fanout(spark):
+    source, run = _split_source(spark, "summary")
+    st = StreamSettings(checkpoint_location=f"{run}/ck", available_now=True, max_per_trigger=1, app_name="summary-test")
+    jobs.trace_summary_job(spark, source, f"{run}/traces", st)
+    got = TraceTable(spark, f"{run}/traces", extra=[jobs.WINDOW_END]).current()
+    cols = ["window_end", *SUMMARY_COLUMNS]
+    assert _rows(got, cols) == _rows(_latest_fresh_by_fanout(spark, FOLDER), cols)

@@ -28,9 +28,11 @@ SEED_VERSION = 0
 class TraceTable:
     """Trace summaries keyed by ``traceId``, kept as a versioned change log."""
 
-    def __init__(self, spark: SparkSession, path: str, extra: list[T.StructField] | None = None):
+    def __init__(self, spark: SparkSession, path: str, extra: list[T.StructField] | None = None,
+                 keys: list[str] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.keys = list(keys or ["traceId"])
         self.extra = list(extra or [])
         self.columns = [*SUMMARY_COLUMNS, *[f.name for f in self.extra]]
 
@@ -56,7 +58,7 @@ class TraceTable:
     def current(self, below: int | None = None) -> DataFrame:
         """Each trace's row from its highest version (below ``below`` if given)."""
         df = self.versions(below)
-        w = Window.partitionBy("traceId").orderBy(F.col("version").desc())
+        w = Window.partitionBy(*self.keys).orderBy(F.col("version").desc())
         latest = df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
         return latest.select(*self.columns)
 

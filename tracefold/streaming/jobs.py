@@ -29,7 +29,9 @@ from tracefold.operators import fragments as FR
 from tracefold.operators import merge as MG
 from tracefold.operators import spans as SP
 from tracefold.operators import windows as WN
+from tracefold.functions import time as TM
 from tracefold.operators.records import one_per_record
+from tracefold.sources.schemas import SUMMARY_COLUMNS
 from tracefold.sources.sinks import DetailStore, TraceTable
 from tracefold.streaming.source import RecordSource, StreamSettings, read_records
 
@@ -149,82 +151,65 @@ def trace_state_job(spark: SparkSession, source: RecordSource, table_path: str,
 WINDOW_END = T.StructField("window_end", T.TimestampType())
 
 
-def _finish_window_aggregate(df: DataFrame) -> DataFrame:
-    """Turn the per-window aggregate of fragments into summary columns."""
-    entries = F.flatten(F.col("svc"))
-    names = F.array_sort(F.array_distinct(F.transform(entries, lambda e: e["service"])))
-
-    def merged(name):
-        mine = F.filter(entries, lambda e: e["service"] == name)
-        return F.struct(
-            name.alias("key"),
-            F.struct(
-                F.array_max(F.transform(mine, lambda e: e["subSpanTotal"])).alias("subSpanTotal"),
-                F.array_max(F.transform(mine, lambda e: e["subMaxDuration"])).alias("subMaxDuration"),
-            ).alias("value"),
-        )
-
-    return df.select(
-        F.col("window.end").alias("window_end"),
-        "traceId", "maxDuration", "timestamp", "spanTotal",
-        F.array_sort(F.array_distinct(F.flatten("users"))).alias("userIds"),
-        F.array_sort(F.array_distinct(F.flatten("orders"))).alias("orderIds"),
-        F.map_from_entries(F.transform(names, merged)).alias("serverSpan"),
-    )
+BUCKET = T.StructField("bucket", T.LongType())
 
 
 def trace_summary_job(spark: SparkSession, source: RecordSource, table_path: str, settings: StreamSettings,
                       window: dt.timedelta = WN.WINDOW, slide: dt.timedelta | None = None,
-                      border: dt.timedelta = WN.BORDER, watermark: str = DEFAULT_WATERMARK) -> StreamingQuery:
+                      border: dt.timedelta = WN.BORDER) -> StreamingQuery:
     """Fresh per-trace summaries over a sliding arrival-time window, upserted
     by traceId. The slide defaults to the batch interval.
 
-    The window aggregation runs in update mode, so a window is re-emitted
-    whenever late records change it. Each batch keeps the fresh traces
-    (latest span-0 time within ``border`` of the window end), takes each
-    trace's latest window, and replaces the stored row when that window is
-    not older than the stored one. Trace counts before and after the
-    freshness filter are written per batch beside the table.
+    State is a table of per-trace slide-bucket summaries beside the trace
+    table. Each batch merges its fragments into the buckets they fall in,
+    finds each touched trace's latest fresh tick (a trace is fresh at ``T``
+    when one of its fragments in the window is; see
+    ``windows.latest_fresh_tick``), keeps the later of that and the stored
+    tick, and rebuilds just that one window from the bucket summaries. So a
+    batch costs work in proportion to the traces it touches, not to the
+    ``W / S`` windows each record lies in. Per batch, the number of touched
+    traces and of those fresh at some tick are written beside the table.
     """
     slide = slide or dt.timedelta(seconds=settings.batch_seconds)
+    s_us, w_us = WN._micros(slide), WN._micros(window)
     table = TraceTable(spark, table_path, extra=[WINDOW_END])
+    buckets = TraceTable(spark, table_path.rstrip("/") + "_buckets", extra=[BUCKET], keys=["traceId", "bucket"])
     metrics_path = table_path.rstrip("/") + "_counts"
-    records = distinct_records(read_records(spark, source, settings), watermark)
-    frags = FR.fragment_rows(records, "arrival_ts")
-    agg = frags.groupBy(
-        F.window("arrival_ts", f"{int(window.total_seconds())} seconds", f"{int(slide.total_seconds())} seconds"),
-        "traceId",
-    ).agg(
-        F.sum("maxDuration").alias("maxDuration"),
-        F.max("timestamp").alias("timestamp"),
-        F.sum("spanTotal").alias("spanTotal"),
-        F.collect_list("userIds").alias("users"),
-        F.collect_list("orderIds").alias("orders"),
-        F.collect_list("services").alias("svc"),
-    )
+    records = distinct_records(read_records(spark, source, settings))
 
     def upsert(df: DataFrame, batch_id: int) -> None:
-        windows = _finish_window_aggregate(df)
-        fresh_flag = WN.is_fresh(F.col("timestamp"), F.col("window_end"), border)
-        counted = windows.withColumn("fresh", fresh_flag)
-        counted.groupBy().agg(
-            F.lit(batch_id).cast("bigint").alias("batch"),
-            F.count(F.lit(1)).alias("traces"),
-            F.count(F.when(F.col("fresh"), F.lit(1))).alias("fresh_traces"),
-        ).write.mode("overwrite").parquet(f"{metrics_path}/batch={batch_id}")
-        fresh = counted.where("fresh").drop("fresh")
         version = batch_id + 1
-        candidates = fresh.withColumn("_new", F.lit(1))
+        frags = FR.fragments(df, "arrival_ts")
+        a = F.unix_micros(F.col("arrival_ts"))
+        new_b = MG.merge_fragments(frags.withColumn("bucket", TM._floor_div(a, s_us) * s_us), ["bucket"])
+        touched_b = new_b.select("traceId", "bucket")
+        parts = [new_b.select(*buckets.columns)]
+        if batch_id > 0:
+            parts.append(buckets.current(below=version).join(touched_b, ["traceId", "bucket"], "left_semi"))
+        merged_b = parts[0] if len(parts) == 1 else WN.merge_summaries(parts[0].unionByName(parts[1]), ["bucket"])
+        buckets.write_version(merged_b.select(*buckets.columns), version)
+
+        tick = WN.latest_fresh_tick(F.col("arrival_ts"), F.col("timestamp"), window, slide, border)
+        batch_ticks = frags.groupBy("traceId").agg(F.max(tick).alias("end_us"))
+        touched = batch_ticks.select("traceId")
+        ticks = batch_ticks
         if batch_id > 0:
-            touched = fresh.select("traceId").distinct()
-            prior = table.current(below=version).join(touched, "traceId", "left_semi").withColumn("_new", F.lit(0))
-            candidates = candidates.unionByName(prior.select(*candidates.columns))
-        best = candidates.groupBy("traceId").agg(
-            F.max_by(F.struct(*table.columns), F.struct("window_end", "_new")).alias("row")
-        ).select("row.*")
-        table.upsert(best, batch_id)
-
-    return _start(agg, settings, upsert, output_mode="update")
+            stored = table.current(below=version).join(touched, "traceId", "left_semi").select(
+                "traceId", F.unix_micros("window_end").alias("end_us"))
+            ticks = ticks.unionByName(stored).groupBy("traceId").agg(F.max("end_us").alias("end_us"))
+        ticks = ticks.where(F.col("end_us").isNotNull())
+        counts = batch_ticks.agg(
+            F.lit(batch_id).cast("bigint").alias("batch"),
+            F.count(F.lit(1)).alias("traces"),
+            F.count("end_us").alias("fresh_traces"),
+        )
+        counts.write.mode("overwrite").parquet(f"{metrics_path}/batch={batch_id}")
+        state = buckets.current(below=version + 1).join(ticks, "traceId")
+        inside = state.where((F.col("bucket") >= F.col("end_us") - w_us) & (F.col("bucket") < F.col("end_us")))
+        rows = WN.merge_summaries(inside.drop("bucket"), ["end_us"])
+        table.upsert(rows.select(F.timestamp_micros("end_us").alias("window_end"), *SUMMARY_COLUMNS), batch_id)
+
+    return _start(records, settings, upsert)
 
 
 def trace_summary_counts(spark: SparkSession, table_path: str) -> DataFrame:
