@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -133,7 +134,7 @@ def trace_state_job(spark: SparkSession, source: RecordSource, table_path: str,
         table.seed(seed)
 
     def merge(df: DataFrame, batch_id: int) -> None:
-        frags = FR.fragments(df)
+        frags = FR.fragments(df).persist(StorageLevel.MEMORY_AND_DISK)
         touched = frags.select("traceId").distinct()
         version = batch_id + 1
         prior = table.current(below=version).join(touched, "traceId", "left_semi") if (
@@ -142,6 +143,7 @@ def trace_state_job(spark: SparkSession, source: RecordSource, table_path: str,
         if prior is not None:
             parts = parts.unionByName(MG.summary_parts(prior))
         table.upsert(MG.fold_parts(MG.combine_parts(parts)), batch_id)
+        frags.unpersist()
 
     return _start(distinct_records(read_records(spark, source, settings)), settings, merge)
 
@@ -179,7 +181,7 @@ def trace_summary_job(spark: SparkSession, source: RecordSource, table_path: str
 
     def upsert(df: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        frags = FR.fragments(df, "arrival_ts")
+        frags = FR.fragments(df, "arrival_ts").persist(StorageLevel.MEMORY_AND_DISK)
         a = F.unix_micros(F.col("arrival_ts"))
         new_b = MG.merge_fragments(frags.withColumn("bucket", TM._floor_div(a, s_us) * s_us), ["bucket"])
         touched_b = new_b.select("traceId", "bucket")
@@ -208,6 +210,7 @@ def trace_summary_job(spark: SparkSession, source: RecordSource, table_path: str
         inside = state.where((F.col("bucket") >= F.col("end_us") - w_us) & (F.col("bucket") < F.col("end_us")))
         rows = WN.merge_summaries(inside.drop("bucket"), ["end_us"])
         table.upsert(rows.select(F.timestamp_micros("end_us").alias("window_end"), *SUMMARY_COLUMNS), batch_id)
+        frags.unpersist()
 
     return _start(records, settings, upsert)
 
