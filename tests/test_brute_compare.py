@@ -3,6 +3,8 @@ statement of the rules, on the small table with odd rows and at sf0.01."""
 
 from __future__ import annotations
 
+import json
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -76,3 +78,101 @@ def test_merge_totals_counts_fragments(spark, folder):
            for r in core.merge_totals(spark, table_dir(folder)).collect()}
     want = {k: (t["maxDuration"], t["timestamp"], t["spanTotal"], t["fragments"]) for k, t in exp.items()}
     assert got == want
+
+
+def _accepted(folder):
+    out = {}
+    for r in _records(folder):
+        wrapped, elements = brute.unwrap(r["value"])
+        if elements is not None:
+            out[r["msg_id"]] = (wrapped, elements)
+    return out
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_unwrap_messages(spark, folder):
+    exp = {k: (w, len(e), [brute.loads(json.dumps(x)) for x in e]) for k, (w, e) in _accepted(folder).items()}
+    got = {r.msg_id: (r.wrapped, r.n_spans, [brute.loads(x) for x in r.raw_spans])
+           for r in core.unwrap_messages(spark, table_dir(folder)).collect()}
+    assert got == exp
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_span_views(spark, folder):
+    facts = {}
+    for k, (_, elements) in _accepted(folder).items():
+        for i, e in enumerate(elements):
+            facts[(k, i)] = brute.span_facts(e, i)
+    parsed = {(r.msg_id, r.pos): r for r in core.parse_spans(spark, table_dir(folder)).collect()}
+    assert set(parsed) == set(facts)
+    for key, f in facts.items():
+        r = parsed[key]
+        assert r.is_object == f["is_object"], key
+        if f["is_object"]:
+            assert (r.traceId, r.id, r.parentId, r.timestamp, r.duration, r.n_tags, r.service) == (
+                f["traceId"], f["id"], f["parentId"], f["timestamp"], f["duration"], f["n_tags"], f["service"]), key
+    http = {(r.msg_id, r.pos): (r.host, r.path, r.status) for r in core.span_http(spark, table_dir(folder)).collect()}
+    want_http = {k: (f["host"], f["path"], f["status"]) for k, f in facts.items()
+                 if f["is_object"] and f["n_tags"] is not None}
+    assert http == want_http
+    defects = {(r.msg_id, r.pos): (r.defect, r.bad_summary, r.bad_detail)
+               for r in core.span_defects(spark, table_dir(folder)).collect()}
+    want_defects = {k: (f["defect"], f["bad_summary"], f["bad_detail"]) for k, f in facts.items()
+                    if f["bad_summary"] or f["bad_detail"]}
+    assert defects == want_defects
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_detail_prefix_and_marks(spark, folder):
+    kept = {}
+    for k, (_, elements) in _accepted(folder).items():
+        for i, e in enumerate(elements):
+            f = brute.span_facts(e, i)
+            if f["bad_detail"]:
+                break
+            center = None
+            if f["host"] and f["status"] >= 300:
+                path = f["path"][1:] if f["path"].startswith("//") else f["path"]
+                center = f["host"] + path
+            kept[(k, i)] = (f["traceId"], f["id"], center, f["status"] if center else None)
+    prefix = {(r.msg_id, r.pos): (r.traceId, r.id) for r in core.valid_span_prefix(spark, table_dir(folder)).collect()}
+    assert prefix == {k: v[:2] for k, v in kept.items()}
+    marks = {(r.msg_id, r.pos): (r.id, r.serverCenter, r.status)
+             for r in core.mark_error_spans(spark, table_dir(folder)).collect()}
+    assert marks == {k: (v[1], v[2], v[3]) for k, v in kept.items()}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_span_tags(spark, folder):
+    exp = {}
+    for k, (_, elements) in _accepted(folder).items():
+        for i, e in enumerate(elements):
+            if isinstance(e, dict) and isinstance(e.get("binaryAnnotations"), list):
+                for j, t in enumerate(e["binaryAnnotations"]):
+                    if isinstance(t, dict):
+                        ep = t.get("endpoint")
+                        svc = brute.text(ep.get("serviceName")) if isinstance(ep, dict) else None
+                        exp[(k, i, j)] = (brute.text(t.get("key")), brute.text(t.get("value")), svc)
+                    else:
+                        exp[(k, i, j)] = (None, None, None)
+    got = {(r.msg_id, r.pos, r.tag_pos): (r.key, r.value, r.service)
+           for r in core.span_tags(spark, table_dir(folder)).collect()}
+    assert got == exp
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_json_object_records(spark, folder):
+    exp = set()
+    for r in _records(folder):
+        v = r["value"]
+        if v is None:
+            continue
+        t = v.strip(" \t\r\n")
+        if t.startswith("{"):
+            try:
+                if isinstance(brute.loads(t), dict):
+                    exp.add(r["msg_id"])
+            except (ValueError, brute._Bad):
+                pass
+    got = {r.msg_id for r in core.json_object_records(spark, table_dir(folder)).collect()}
+    assert got == exp
