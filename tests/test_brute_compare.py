@@ -176,3 +176,140 @@ def test_json_object_records(spark, folder):
                 pass
     got = {r.msg_id for r in core.json_object_records(spark, table_dir(folder)).collect()}
     assert got == exp
+
+
+def _full_records(folder):
+    t = pq.read_table(f"{table_dir(folder)}/span_messages.parquet")
+    return brute.distinct_records(t.to_pylist())
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_hourly_and_shipper_volume(spark, folder):
+    hours, hosts = {}, {}
+    for r in _full_records(folder):
+        h = r["arrival_ts"].replace(minute=0, second=0, microsecond=0, tzinfo=None)
+        reason, _ = brute.screen(r["value"])
+        wrapped, elements = brute.unwrap(r["value"])
+        n = len(elements) if elements is not None else 0
+        rec = hours.setdefault(h, [0, 0, 0, 0])
+        rec[0] += 1
+        rec[1] += len(r["value"].encode("utf-8")) if r["value"] is not None else 0
+        rec[2] += reason is not None
+        rec[3] += n
+        if elements is not None:
+            host = None
+            if wrapped:
+                beat = brute.loads(r["value"]).get("beat")
+                host = brute.text(beat.get("hostname")) if isinstance(beat, dict) else None
+            hr = hosts.setdefault(host, [0, 0])
+            hr[0] += 1
+            hr[1] += n
+    got = {r.hour.replace(tzinfo=None): [r.records, r.bytes, r.rejected, r.spans]
+           for r in core.hourly_volume(spark, table_dir(folder)).collect()}
+    assert got == hours
+    got_hosts = {r.hostname: [r.records, r.spans] for r in core.shipper_volume(spark, table_dir(folder)).collect()}
+    assert got_hosts == hosts
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_url_params(spark, folder):
+    urls = set()
+    for _, elements in _accepted(folder).values():
+        for e in elements:
+            if isinstance(e, dict) and isinstance(e.get("binaryAnnotations"), list):
+                for t in e["binaryAnnotations"]:
+                    if isinstance(t, dict) and t.get("key") == "http.url" and t.get("value") is not None:
+                        urls.add(brute.text(t["value"]))
+    exp = {}
+    for u in urls:
+        for name, _, value in brute.query_pairs(u):
+            exp[(u, name)] = value
+    got = {(r.url, r.name): r.value for r in core.url_params(spark, table_dir(folder)).collect()}
+    assert got == exp
+    parts = {r.url for r in core.url_parts(spark, table_dir(folder)).collect()}
+    assert parts == urls
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_service_totals_and_reconciliation(spark, folder):
+    spans = {}
+    for r in _records(folder):
+        reason, _ = brute.screen(r["value"])
+        if reason is not None:
+            continue
+        _, elements = brute.unwrap(r["value"])
+        for i, e in enumerate(elements):
+            spans[(r["msg_id"], i)] = brute.span_facts(e, i)
+    totals = {}
+    for f in spans.values():
+        if f["service"] is None:
+            continue
+        t = totals.setdefault(f["service"], [0, set(), None, 0])
+        t[0] += 1
+        if f["traceId"] is not None:
+            t[1].add(f["traceId"])
+        t[2] = f["duration"] if t[2] is None else max(t[2], f["duration"])
+        t[3] += f["duration"]
+    exp = {k: (v[0], len(v[1]), v[2], v[3]) for k, v in totals.items()}
+    got = {r.service: (r.spans, r.traces, r.max_duration, r.total_duration)
+           for r in core.service_totals(spark, table_dir(folder)).collect()}
+    assert got == exp
+    truth = {}
+    for f in spans.values():
+        if f["traceId"] is None:
+            continue
+        t = truth.setdefault(f["traceId"], [None, set()])
+        if f["duration"] is not None:
+            t[0] = f["duration"] if t[0] is None else max(t[0], f["duration"])
+        if f["id"] is not None:
+            t[1].add(f["id"])
+    merged = brute.merge([v[1] for v in _expected(folder).values() if v[1] is not None])
+    exp = {}
+    for tid, m in merged.items():
+        true_max, ids = truth.get(tid, [None, set()])
+        exp[tid] = (m["maxDuration"], true_max, m["spanTotal"], len(ids), true_max is None or true_max != m["maxDuration"])
+    got = {r.traceId: (r.merged_max, r.true_max, r.merged_spans, r.distinct_span_ids, r.differs)
+           for r in core.duration_reconciliation(spark, table_dir(folder)).collect()}
+    assert got == exp
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_key_mismatches_and_foreign_spans(spark, folder):
+    keys, foreign = {}, {}
+    for r in _full_records(folder):
+        _, elements = brute.unwrap(r["value"])
+        if not elements or not isinstance(elements[0], dict):
+            continue
+        t0 = brute.text(elements[0].get("traceId"))
+        if r["key"] is not None and t0 != r["key"]:
+            keys[r["msg_id"]] = (r["kafka_partition"], r["key"], t0)
+        if t0 is None:
+            continue
+        for i, e in enumerate(elements):
+            if isinstance(e, dict):
+                tid = brute.text(e.get("traceId"))
+                if tid is not None and tid != t0:
+                    foreign[(r["msg_id"], i)] = (tid, t0, brute.text(e.get("id")))
+    got = {r.msg_id: (r.kafka_partition, r.key, r.span0_trace) for r in core.key_mismatches(spark, table_dir(folder)).collect()}
+    assert got == keys
+    got = {(r.msg_id, r.pos): (r.traceId, r.span0_trace, r.id) for r in core.foreign_spans(spark, table_dir(folder)).collect()}
+    assert got == foreign
+
+
+def test_endpoint_latency_quantiles_within_rank_error(spark):
+    folder = "sf0.01"
+    durations = {}
+    for k, (_, elements) in _accepted(folder).items():
+        for i, e in enumerate(elements):
+            f = brute.span_facts(e, i)
+            if f["is_object"] and f.get("host") and f["duration"] is not None:
+                durations.setdefault((f["host"], f["path"]), []).append(f["duration"])
+    rows = core.endpoint_latency_quantiles(spark, table_dir(folder)).collect()
+    assert {(r.host, r.path) for r in rows} == set(durations)
+    for r in rows:
+        values = sorted(durations[(r.host, r.path)])
+        n = len(values)
+        assert r.spans == n
+        for q, v in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(rk - q * n) for rk in ranks) <= max(1.0, 0.01 * n) + 1

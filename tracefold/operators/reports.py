@@ -328,3 +328,21 @@ SELECT kafka_partition,
        coalesce(max(n) FILTER (WHERE key IS NOT NULL) / sum(n), 0.0) AS top_key_share
 FROM k GROUP BY kafka_partition
 """
+
+
+def endpoint_latency_quantiles(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate p50, p95 and p99 span duration per (host, path) of spans
+    with a usable URL in accepted records, so slow endpoints stand out even
+    inside a busy service. Quantiles come from Spark's mergeable sketch."""
+    spans = SP.span_rows(messages).where(
+        F.col("is_object") & F.col("host").isNotNull() & (F.col("host") != "") & F.col("duration").isNotNull()
+    )
+    spans = one_per_record(spans.select("msg_id", "pos", "host", "path", "duration"))
+    q = F.percentile_approx("duration", [0.5, 0.95, 0.99], accuracy)
+    out = spans.groupBy("host", "path").agg(F.count(F.lit(1)).alias("spans"), q.alias("q"))
+    return out.select(
+        "host", "path", "spans",
+        F.col("q")[0].cast("bigint").alias("p50"),
+        F.col("q")[1].cast("bigint").alias("p95"),
+        F.col("q")[2].cast("bigint").alias("p99"),
+    )

@@ -234,3 +234,7 @@ def sample_traces(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sliding_traces(spark: SparkSession, base_dir: str) -> DataFrame:
     return WN.sliding_traces(_messages(spark, base_dir))
+
+
+def endpoint_latency_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RP.endpoint_latency_quantiles(_messages(spark, base_dir))
