@@ -149,11 +149,53 @@ def test_span_depths_match_a_plain_walk(spark):
     assert got == _walk_depths(FOLDER)
 
 
+def _span_rows(folder):
+    from tests import brute
+    t = pq.read_table(f"{table_dir(folder)}/span_messages.parquet", columns=["msg_id", "value"]).to_pylist()
+    rows = []
+    for r in brute.distinct_records(t):
+        _, elements = brute.unwrap(r["value"])
+        if not isinstance(elements, list):
+            continue
+        for i, e in enumerate(elements):
+            f = brute.span_facts(e, i)
+            if f["is_object"]:
+                rows.append(f)
+    return rows
+
+
 def test_orphans_are_nodes_with_missing_parents(spark):
-    walk = _walk_depths(FOLDER)
+    parents = {}
+    for f in _span_rows(FOLDER):
+        if f["traceId"] is None or f["id"] is None:
+            continue
+        key = (f["traceId"], f["id"])
+        p = f["parentId"]
+        if key not in parents or (p is not None and (parents[key] is None or p < parents[key])):
+            parents[key] = p
+    want = {(t, i, p) for (t, i), p in parents.items() if p is not None and (t, p) not in parents}
     nodes = G.span_nodes(tables.messages(spark, table_dir(FOLDER)))
-    orphans = {(r.traceId, r.id) for r in G.orphan_spans(nodes).collect()}
-    assert orphans <= {k for k, v in walk.items() if v == (None, None)}
+    got = {(r.traceId, r.id, r.parentId) for r in G.orphan_spans(nodes).collect()}
+    assert got == want
+
+
+def test_service_dependencies_match_row_pairs(spark):
+    rows = [f for f in _span_rows(FOLDER) if f["traceId"] is not None and f["id"] is not None and f["service"] is not None]
+    by_id = {}
+    for p in rows:
+        by_id.setdefault((p["traceId"], p["id"]), set()).add(p["service"])
+    calls, traces = {}, {}
+    for c in rows:
+        if c["parentId"] is None:
+            continue
+        for ps in by_id.get((c["traceId"], c["parentId"]), ()):
+            if ps != c["service"]:
+                calls.setdefault((ps, c["service"]), set()).add((c["traceId"], c["id"]))
+                traces.setdefault((ps, c["service"]), set()).add(c["traceId"])
+    want = {k: (len(v), len(traces[k])) for k, v in calls.items()}
+    got = {(r.parent_service, r.child_service): (r.calls, r.traces)
+           for r in G.service_dependencies(tables.messages(spark, table_dir(FOLDER))).collect()}
+    assert got == want
 
 
 def _latest_fresh_by_fanout(spark, folder):
