@@ -8,9 +8,12 @@ rerun backfill neither loses nor repeats rows.
   version. A version holds the traces changed by one batch, written by
   overwriting only that version's folder. Readers take each trace's row from
   its highest version, so they see a trace either before or after a batch.
-* ``DetailStore`` keeps span details partitioned by ``day``. A batch rewrites
-  only the days it touches (dynamic partition overwrite). Its rows carry the
-  batch number, so a replay first drops the rows it wrote before.
+  Rows are partitioned by a hash bucket of the trace id, so a batch that
+  reads the current rows of the traces it touches reads only their buckets.
+* ``DetailStore`` keeps span details partitioned by ``day`` and a hash
+  bucket of the span id. A batch rewrites only the (day, bucket) partitions
+  it touches (dynamic partition overwrite), not whole days. Its rows carry
+  the batch number, so a replay first drops the rows it wrote before.
 """
 
 from __future__ import annotations
@@ -25,24 +28,39 @@ from tracefold.sources.schemas import DETAIL_COLUMNS, DETAIL_SCHEMA, SUMMARY_COL
 SEED_VERSION = 0
 
 
+def default_buckets(spark: SparkSession) -> int:
+    """Hash buckets per store partition when none are given: a quarter of the
+    session's shuffle partitions, which a cluster sizes to its data volume."""
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")) // 4)
+
+
+def key_bucket(col: str, buckets: int):
+    """Stable hash bucket of a key column (null keys share one bucket)."""
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
 class TraceTable:
     """Trace summaries keyed by ``traceId``, kept as a versioned change log."""
 
     def __init__(self, spark: SparkSession, path: str, extra: list[T.StructField] | None = None,
-                 keys: list[str] | None = None):
+                 keys: list[str] | None = None, buckets: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys or ["traceId"])
         self.extra = list(extra or [])
+        self.buckets = buckets or default_buckets(spark)
         self.columns = [*SUMMARY_COLUMNS, *[f.name for f in self.extra]]
 
     def _schema(self) -> T.StructType:
-        return T.StructType([*SUMMARY_SCHEMA.fields, *self.extra, T.StructField("version", T.LongType())])
+        return T.StructType([
+            *SUMMARY_SCHEMA.fields, *self.extra,
+            T.StructField("key_bucket", T.IntegerType()), T.StructField("version", T.LongType()),
+        ])
 
     def write_version(self, rows: DataFrame, version: int) -> None:
         """Replace the folder of one version with ``rows``."""
-        out = rows.select(*self.columns)
-        out.write.mode("overwrite").parquet(f"{self.path}/version={version}")
+        out = rows.select(*self.columns).withColumn("key_bucket", key_bucket("traceId", self.buckets))
+        out.write.mode("overwrite").partitionBy("key_bucket").parquet(f"{self.path}/version={version}")
 
     def seed(self, stored: DataFrame) -> None:
         self.write_version(stored, SEED_VERSION)
@@ -55,9 +73,16 @@ class TraceTable:
         df = self.spark.read.schema(self._schema()).parquet(self.path)
         return df if below is None else df.where(F.col("version") < below)
 
-    def current(self, below: int | None = None) -> DataFrame:
-        """Each trace's row from its highest version (below ``below`` if given)."""
+    def current(self, below: int | None = None, touched: DataFrame | None = None) -> DataFrame:
+        """Each key's row from its highest version (below ``below`` if given),
+        for all keys or only those in ``touched`` (a DataFrame holding
+        ``traceId`` and possibly the other key columns). With ``touched``,
+        only the hash buckets of those traces are read."""
         df = self.versions(below)
+        if touched is not None:
+            on = [k for k in self.keys if k in touched.columns]
+            buckets = touched.select(key_bucket("traceId", self.buckets).alias("key_bucket")).distinct()
+            df = df.join(buckets, "key_bucket", "left_semi").join(touched.select(*on).distinct(), on, "left_semi")
         w = Window.partitionBy(*self.keys).orderBy(F.col("version").desc())
         latest = df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
         return latest.select(*self.columns)
@@ -88,9 +113,10 @@ class DetailStore:
     batches that arrive out of order still leave the latest record's row.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.buckets = buckets or default_buckets(spark)
 
     def _schema(self) -> T.StructType:
         fields = [f for f in DETAIL_SCHEMA.fields if f.name != "day"]
@@ -99,13 +125,16 @@ class DetailStore:
             T.StructField("src_order", ORDER_TYPE),
             T.StructField("src_batch", T.LongType()),
             T.StructField("day", T.StringType()),
+            T.StructField("id_bucket", T.IntegerType()),
         ])
 
     def _write(self, rows: DataFrame) -> None:
+        if "id_bucket" not in rows.columns:
+            rows = rows.withColumn("id_bucket", key_bucket("id", self.buckets))
         (rows.select(*[f.name for f in self._schema().fields])
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day")
+         .partitionBy("day", "id_bucket")
          .parquet(self.path))
 
     def seed(self, stored: DataFrame) -> None:
@@ -125,15 +154,16 @@ class DetailStore:
             *DETAIL_COLUMNS,
             F.struct(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ORDER_TYPE.fields]).alias("src_order"),
             F.lit(batch_id).cast("bigint").alias("src_batch"),
-        )
-        touched = new.select("day").distinct()
-        base = self.read().join(touched, "day", "left_semi").where(F.col("src_batch") != batch_id)
+        ).withColumn("id_bucket", key_bucket("id", self.buckets))
+        touched = new.select("day", "id_bucket").distinct()
+        base = self.read().join(touched, ["day", "id_bucket"], "left_semi").where(F.col("src_batch") != batch_id)
         both = base.select(*new.columns).unionByName(new)
         keyed = both.where(F.col("id").isNotNull())
         rank = F.struct(F.col("src_order").isNotNull().alias("is_new"), F.col("src_order").alias("o"))
         winners = keyed.groupBy("day", "id").agg(
             F.max(F.struct(rank.alias("rank"), "serverCenter", "status", "doc", "src_order", "src_batch")).alias("w")
-        ).select("day", "id", "w.serverCenter", "w.status", "w.doc", "w.src_order", "w.src_batch")
+        ).select("day", "id", "w.serverCenter", "w.status", "w.doc", "w.src_order", "w.src_batch",
+                 key_bucket("id", self.buckets).alias("id_bucket"))
         result = winners.unionByName(both.where(F.col("id").isNull()).select(*winners.columns))
         # The result reads the folder it replaces: cut the lineage into the
         # shared checkpoint folder before overwriting.

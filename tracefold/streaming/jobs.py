@@ -137,8 +137,7 @@ def trace_state_job(spark: SparkSession, source: RecordSource, table_path: str,
         frags = FR.fragments(df).persist(StorageLevel.MEMORY_AND_DISK)
         touched = frags.select("traceId").distinct()
         version = batch_id + 1
-        prior = table.current(below=version).join(touched, "traceId", "left_semi") if (
-            seed is not None or batch_id > 0) else None
+        prior = table.current(below=version, touched=touched) if (seed is not None or batch_id > 0) else None
         parts = MG.fragment_parts(frags)
         if prior is not None:
             parts = parts.unionByName(MG.summary_parts(prior))
@@ -187,7 +186,7 @@ def trace_summary_job(spark: SparkSession, source: RecordSource, table_path: str
         touched_b = new_b.select("traceId", "bucket")
         parts = [new_b.select(*buckets.columns)]
         if batch_id > 0:
-            parts.append(buckets.current(below=version).join(touched_b, ["traceId", "bucket"], "left_semi"))
+            parts.append(buckets.current(below=version, touched=touched_b))
         merged_b = parts[0] if len(parts) == 1 else WN.merge_summaries(parts[0].unionByName(parts[1]), ["bucket"])
         buckets.write_version(merged_b.select(*buckets.columns), version)
 
@@ -196,7 +195,7 @@ def trace_summary_job(spark: SparkSession, source: RecordSource, table_path: str
         touched = batch_ticks.select("traceId")
         ticks = batch_ticks
         if batch_id > 0:
-            stored = table.current(below=version).join(touched, "traceId", "left_semi").select(
+            stored = table.current(below=version, touched=touched).select(
                 "traceId", F.unix_micros("window_end").alias("end_us"))
             ticks = ticks.unionByName(stored).groupBy("traceId").agg(F.max("end_us").alias("end_us"))
         ticks = ticks.where(F.col("end_us").isNotNull())
@@ -206,7 +205,7 @@ def trace_summary_job(spark: SparkSession, source: RecordSource, table_path: str
             F.count("end_us").alias("fresh_traces"),
         )
         counts.write.mode("overwrite").parquet(f"{metrics_path}/batch={batch_id}")
-        state = buckets.current(below=version + 1).join(ticks, "traceId")
+        state = buckets.current(below=version + 1, touched=ticks.select("traceId")).join(ticks, "traceId")
         inside = state.where((F.col("bucket") >= F.col("end_us") - w_us) & (F.col("bucket") < F.col("end_us")))
         rows = WN.merge_summaries(inside.drop("bucket"), ["end_us"])
         table.upsert(rows.select(F.timestamp_micros("end_us").alias("window_end"), *SUMMARY_COLUMNS), batch_id)
