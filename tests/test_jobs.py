@@ -223,3 +223,4 @@ def test_trace_summary_stream_equals_the_fanout(spark):
     got = TraceTable(spark, f"{run}/traces", extra=[jobs.WINDOW_END]).current()
     cols = ["window_end", *SUMMARY_COLUMNS]
     assert _rows(got, cols) == _rows(_latest_fresh_by_fanout(spark, FOLDER), cols)
+
