@@ -55,11 +55,6 @@ def vlong(v: Column) -> Column:
     return _int_of_text(vtext(v), "bigint")
 
 
-def vint(v: Column) -> Column:
-    """A JSON integer, or a string holding one, as int; else null."""
-    return _int_of_text(vtext(v), "int")
-
-
 def as_object(v: Column, fields: dict[str, str]) -> Column:
     """The object's chosen fields as a struct of the given types; null when the
     value is not a JSON object. Absent fields are null, extra fields ignored."""
@@ -70,7 +65,3 @@ def as_object(v: Column, fields: dict[str, str]) -> Column:
 def as_array(v: Column) -> Column:
     """The value's elements as array<variant>; null when it is not an array."""
     return F.try_variant_get(v, "$", "array<variant>")
-
-
-def is_json_null(v: Column) -> Column:
-    return F.is_variant_null(v)

@@ -28,22 +28,6 @@ def trimmed(url: Column) -> Column:
     return F.regexp_replace(url, _EDGE_SPACE, "")
 
 
-def is_usable(url: Column) -> Column:
-    """True when the trimmed URL has a known scheme, a host and a numeric or
-    empty port; null for a null URL."""
-    return trimmed(url).rlike(USABLE_URL)
-
-
-def host_of(url: Column) -> Column:
-    """Host of a usable URL, case kept, user info and port dropped."""
-    return F.regexp_extract(trimmed(url), USABLE_URL, 1)
-
-
-def path_of(url: Column) -> Column:
-    """Path of a usable URL, up to the first ``?`` or ``#``; may be empty."""
-    return F.regexp_extract(trimmed(url), USABLE_URL, 2)
-
-
 def base_url(url: Column) -> Column:
     """Text before the first ``?``, or the whole URL."""
     return F.get(F.split(url, r"\?", 2), 0)
@@ -79,11 +63,6 @@ def query_pairs(query: Column) -> Column:
     )
 
 
-def has_broken_escape(url: Column) -> Column:
-    """True when any kept parameter of the URL's query has a broken ``%`` escape."""
-    return F.exists(query_pairs(query_of(url)), lambda p: p["value"].isNull())
-
-
 def last_param(pairs: Column, name: str) -> Column:
     """Decoded value of the last kept parameter with exactly this name."""
     return F.try_element_at(F.filter(pairs, lambda p: p["name"] == F.lit(name)), F.lit(-1))["value"]
@@ -108,15 +87,3 @@ def ids_from_pairs(pairs: Column, single: str, plural: str) -> Column:
     many = last_param(pairs, plural)
     empty = F.array().cast("array<string>")
     return F.concat(F.when(one.isNotNull(), F.array(one)).otherwise(empty), comma_ids(many))
-
-
-def ids_in_url(url: Column, single: str, plural: str) -> Column:
-    return ids_from_pairs(query_pairs(query_of(url)), single, plural)
-
-
-def user_ids_in_url(url: Column) -> Column:
-    return ids_in_url(url, "userId", "userIds")
-
-
-def order_ids_in_url(url: Column) -> Column:
-    return ids_in_url(url, "orderId", "orderIds")

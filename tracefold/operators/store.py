@@ -1,13 +1,10 @@
-"""Upserts into the trace table and the daily span-detail store.
+"""Rules of the daily span-detail store upsert, as DataFrame functions.
 
-Both stores are plain Parquet. The rules are written as DataFrame joins so
-the same functions serve a one-off backfill and each micro-batch of a stream.
-
-Trace table: a trace with a new summary takes it whole; others stay as stored.
-Detail store: a new row replaces the stored row with the same day and
-non-null span id; among new rows with the same day and id the last wins,
-ordered by arrival time, topic partition, offset and array position; rows
-without an id never replace anything.
+A new row replaces the stored row with the same day and non-null span id;
+among new rows with the same day and id the last wins, ordered by arrival
+time, topic partition, offset and array position; rows without an id never
+replace anything. ``sources.sinks.DetailStore`` applies these rules batch by
+batch; the functions here audit an upsert and count a store's rows.
 """
 
 from __future__ import annotations
@@ -15,17 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracefold.sources.schemas import DETAIL_COLUMNS, SUMMARY_COLUMNS
+from tracefold.sources.schemas import DETAIL_COLUMNS
 
 ORDER_COLUMNS = ["arrival_ts", "kafka_partition", "kafka_offset", "pos"]
 
 
-def upsert_traces(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Stored summaries of traces without a new summary, plus the new ones."""
-    kept = stored.join(new.select("traceId"), "traceId", "left_anti")
-    return kept.select(*SUMMARY_COLUMNS).unionByName(new.select(*SUMMARY_COLUMNS))
-
-
 def surviving_details(new_rows: DataFrame) -> DataFrame:
     """The new detail rows that survive among themselves: the last row per
     (day, id), and every row with a null id.
@@ -42,13 +33,6 @@ def surviving_details(new_rows: DataFrame) -> DataFrame:
     return last.select(*DETAIL_COLUMNS).unionByName(unkeyed)
 
 
-def upsert_details(store: DataFrame, survivors: DataFrame) -> DataFrame:
-    """Stored rows not replaced by a surviving new row, plus the survivors."""
-    replaced = survivors.where(F.col("id").isNotNull()).select("day", "id")
-    kept = store.join(replaced, ["day", "id"], "left_anti")
-    return kept.select(*DETAIL_COLUMNS).unionByName(survivors.select(*DETAIL_COLUMNS))
-
-
 def canonical_json(doc):
     """A JSON text in a canonical form (sorted keys, normalised numbers), so
     documents can be compared as parsed JSON."""
