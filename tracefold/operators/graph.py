@@ -19,8 +19,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracefold.operators.spans import span_rows
 from tracefold.operators.records import one_per_record
+from tracefold.operators.spans import span_rows
+from tracefold.session import checkpoint_root
 
 ROOT, WALK, MISSING = "root", "walk", "missing"
 
@@ -49,6 +50,7 @@ def orphan_spans(nodes: DataFrame) -> DataFrame:
 
 def span_depths(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """``(traceId, id, depth, root_id)`` of every node."""
+    checkpoint_root(nodes.sparkSession)
     known = nodes.select("traceId", F.col("id").alias("parent"), F.lit(True).alias("parent_known"))
     start = nodes.join(known, ["traceId", "parent"], "left").select(
         "traceId", "id",
@@ -115,6 +117,7 @@ def critical_paths(nodes: DataFrame) -> DataFrame:
     root) to the table of last-ending children; a path never revisits a
     span, so the walk ends after at most as many steps as the deepest tree.
     """
+    checkpoint_root(nodes.sparkSession)
     timed = nodes.where(F.col("end").isNotNull())
     last_child = timed.where(F.col("parent").isNotNull()).groupBy("traceId", "parent").agg(
         F.min(F.struct((-F.col("end")).alias("neg_end"), F.col("id"), F.col("service"))).alias("c")

@@ -15,16 +15,20 @@ def _nodes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def span_depths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Depth and root of every span in its trace tree."""
     return G.span_depths(_nodes(spark, base_dir))
 
 
 def orphan_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spans whose parent never arrived or was rejected."""
     return G.orphan_spans(_nodes(spark, base_dir))
 
 
 def service_dependencies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Service call graph: parent-child span pairs across services."""
     return G.service_dependencies(tables.messages(spark, base_dir))
 
 
 def trace_critical_path(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per root span: the chain of last-ending child spans that sets its latency."""
     return G.critical_paths(_nodes(spark, base_dir))

@@ -65,11 +65,13 @@ def backfill_span_details(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def detail_upsert_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per surviving new detail row: insert or replace, and whether a replaced document changed."""
     survivors = ST.surviving_details(_detail_rows(spark, base_dir))
     return ST.detail_audit(tables.detail_store(spark, base_dir), survivors)
 
 
 def daily_detail_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day of the detail store after the backfill: rows, rows with an id, marked rows."""
     return ST.daily_counts(backfill_span_details(spark, base_dir))
 
 
@@ -81,42 +83,49 @@ def trace_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trace_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per trace, its fragments merged into sessions that close after a 20-minute quiet gap."""
     return SS.trace_sessions(tables.messages(spark, base_dir))
 
 
 # Streams -------------------------------------------------------------------
 
 def ingest_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land the record table as a stream, once per record, and read the landed table back."""
     run, st = _settings(spark, "ingest")
     jobs.ingest_job(spark, table_source(base_dir), f"{run}/landed", st)
     return jobs.landed_records(spark, f"{run}/landed")
 
 
 def span_detail_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the detail job as a stream over the records and return the final daily store."""
     run, st = _settings(spark, "span-detail")
     jobs.span_detail_job(spark, table_source(base_dir), f"{run}/store", st, seed=tables.detail_store(spark, base_dir))
     return DetailStore(spark, f"{run}/store").rows()
 
 
 def trace_state_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the seeded running-summary job as a stream and return the final trace table."""
     run, st = _settings(spark, "trace-state")
     jobs.trace_state_job(spark, table_source(base_dir), f"{run}/traces", st, seed=tables.stored_traces(spark, base_dir))
     return TraceTable(spark, f"{run}/traces").current()
 
 
 def running_traces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the running-summary job without a seed and return each trace's last summary."""
     run, st = _settings(spark, "running-traces")
     jobs.trace_state_job(spark, table_source(base_dir), f"{run}/traces", st)
     return TraceTable(spark, f"{run}/traces").current()
 
 
 def seeded_traces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the seeded running-summary job and return the traces the stream touched."""
     run, st = _settings(spark, "seeded-traces")
     jobs.trace_state_job(spark, table_source(base_dir), f"{run}/traces", st, seed=tables.stored_traces(spark, base_dir))
     return TraceTable(spark, f"{run}/traces").changed_since_seed()
 
 
 def trace_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the windowed job as a stream and return each trace's summary at its latest fresh tick."""
     run, st = _settings(spark, "trace-summary")
     jobs.trace_summary_job(spark, table_source(base_dir), f"{run}/traces", st)
     table = TraceTable(spark, f"{run}/traces", extra=[jobs.WINDOW_END])
@@ -124,6 +133,7 @@ def trace_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def windowed_vs_alltime(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Traces whose windowed summary holds fewer spans than the all-time merge."""
     windowed = trace_summary_job(spark, base_dir).select(
         "traceId", F.col("spanTotal").alias("windowed_spans"), F.col("maxDuration").alias("windowed_max"))
     alltime = MG.merge_totals(FR.fragments(tables.messages(spark, base_dir))).select(

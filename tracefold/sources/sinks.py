@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tracefold.session import checkpoint_root, path_exists
 from tracefold.sources.schemas import DETAIL_COLUMNS, DETAIL_SCHEMA, SUMMARY_COLUMNS, SUMMARY_SCHEMA
 
 SEED_VERSION = 0
@@ -92,7 +93,6 @@ class TraceTable:
         return self.current().join(touched, "traceId", "left_semi")
 
     def exists(self) -> bool:
-        from tracefold.session import path_exists
         return path_exists(self.spark, self.path)
 
 
@@ -166,4 +166,5 @@ class DetailStore:
         result = winners.unionByName(both.where(F.col("id").isNull()).select(*winners.columns))
         # The result reads the folder it replaces: cut the lineage into the
         # shared checkpoint folder before overwriting.
+        checkpoint_root(self.spark)
         self._write(result.checkpoint(eager=True))
