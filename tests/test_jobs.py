@@ -224,3 +224,18 @@ def test_trace_summary_stream_equals_the_fanout(spark):
     cols = ["window_end", *SUMMARY_COLUMNS]
     assert _rows(got, cols) == _rows(_latest_fresh_by_fanout(spark, FOLDER), cols)
 
+
+
+def test_record_lines_job_writes_the_batch_lines(spark):
+    source, run = _split_source(spark, "lines", parts=2)
+    st = StreamSettings(checkpoint_location=f"{run}/ck", available_now=True, max_per_trigger=1, app_name="lines-test")
+    jobs.record_lines_job(spark, source, f"{run}/lines", st)
+    # Values may hold newlines, so compare the bytes of the written files
+    # with the expected lines, each followed by a newline, as multisets of
+    # newline-separated pieces.
+    folder = f"{run}/lines".removeprefix("file:")
+    raw = b"".join(open(os.path.join(folder, f), "rb").read() for f in os.listdir(folder) if f.endswith(".txt"))
+    lines = [r.line for r in core.record_lines(spark, table_dir(FOLDER)).collect()]
+    want = "".join(line + "\n" for line in lines).encode("utf-8")
+    assert len(raw) == len(want)
+    assert sorted(raw.split(b"\n")) == sorted(want.split(b"\n"))
