@@ -290,3 +290,9 @@ def test_sliding_window_matches_snapshot(spark):
         a = sorted(map(repr, (r.asDict() for r in snap.collect())))
         b = sorted(map(repr, (r.asDict() for r in at.collect())))
         assert a == b
+
+
+def test_status_with_trailing_newline_is_not_an_integer(spark):
+    value = json.dumps([span(tags=[url_tag("http://h.example/a"), status_tag("500\n")])])
+    got = R.screen_messages(records(spark, [value])).collect()[0]
+    assert got.reject_reason == "bad_span"

@@ -19,14 +19,8 @@ VARIANT_CONF = {"spark.sql.variant.allowDuplicateKeys": "true"}
 # JSON insignificant white space, which may follow a document.
 JSON_WS = " \t\r\n"
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-
-
-def configure(spark) -> None:
-    """Apply the session settings the JSON parsers need."""
-    for k, v in VARIANT_CONF.items():
-        if spark.conf.get(k, None) != v:
-            spark.conf.set(k, v)
+# Digits with an optional sign and nothing else (``\z``: no trailing newline).
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def vget(v: Column, path: str, type_: str = "variant") -> Column:
