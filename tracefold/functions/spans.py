@@ -51,6 +51,8 @@ DEFECT_ORDER = [
 
 
 def _tag_fields(o: Column) -> Column:
+    """One tag (already cast to its fields) to ``struct<is_object, key, value,
+    has_endpoint, service>``; a tag that is not an object is all null."""
     endpoint = o["endpoint"]
     return F.struct(
         o.isNotNull().alias("is_object"),
@@ -106,6 +108,8 @@ def _url_facts(u: Column) -> Column:
 
 
 def _url_verdict(x: Column) -> Column:
+    """Whether a URL is usable, whether a kept parameter has a broken escape,
+    and the user and order ids it names."""
     pairs = x["pairs"]
     return F.struct(
         x["url"].alias("url"),
@@ -161,7 +165,7 @@ def _span_http_view(s: Column) -> Column:
 
 
 def _span_verdict(s: Column) -> Column:
-    """Stage 5: the defect flags of each path and the first defect."""
+    """Stage 6: the defect flags of each path and the first defect."""
     not_object = ~s["is_object"]
     no_tags = F.coalesce(~s["has_tags"], F.lit(True))
     null_tag = F.coalesce(s["null_tag"], F.lit(False))
@@ -206,7 +210,10 @@ def _span_verdict(s: Column) -> Column:
 
 def typed_spans(elements: Column) -> Column:
     """``array<variant>`` of span elements to an array of typed span structs
-    with their HTTP figures, ids and defect verdicts, in array order."""
+    with their HTTP figures, ids and defect verdicts, in array order.
+
+    Stage 1 casts each element to its fields once; later stages only read
+    fields of the previous stage's struct."""
     objs = F.transform(elements, lambda e: J.as_object(e, SPAN_FIELDS))
     base = F.transform(objs, lambda o, i: _span_base(o, i))
     tagged = F.transform(base, _span_tags_view)
