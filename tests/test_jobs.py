@@ -53,6 +53,16 @@ def test_running_traces_equal_the_batch_merge(spark):
     assert _rows(got, SUMMARY_COLUMNS) == _rows(want, SUMMARY_COLUMNS)
 
 
+def test_snapshots_leave_the_running_state_unchanged(spark):
+    source, run = _split_source(spark, "snapshots")
+    st = StreamSettings(checkpoint_location=f"{run}/ck", available_now=True, max_per_trigger=1, app_name="snap-test")
+    jobs.trace_state_job(spark, source, f"{run}/traces", st, compact_every=1)
+    table = TraceTable(spark, f"{run}/traces")
+    assert len(table.snapshots()) > 1
+    want = core.merge_traces(spark, table_dir(FOLDER))
+    assert _rows(table.current(), SUMMARY_COLUMNS) == _rows(want, SUMMARY_COLUMNS)
+
+
 def test_seeded_state_merges_stored_rows(spark):
     got = stores.trace_state_job(spark, table_dir(FOLDER))
     stored = tables.stored_traces(spark, table_dir(FOLDER))
@@ -219,7 +229,7 @@ def test_freshest_windows_equal_the_fanout(spark):
 def test_trace_summary_stream_equals_the_fanout(spark):
     source, run = _split_source(spark, "summary")
     st = StreamSettings(checkpoint_location=f"{run}/ck", available_now=True, max_per_trigger=1, app_name="summary-test")
-    jobs.trace_summary_job(spark, source, f"{run}/traces", st)
+    jobs.trace_summary_job(spark, source, f"{run}/traces", st, compact_every=2)
     got = TraceTable(spark, f"{run}/traces", extra=[jobs.WINDOW_END]).current()
     cols = ["window_end", *SUMMARY_COLUMNS]
     assert _rows(got, cols) == _rows(_latest_fresh_by_fanout(spark, FOLDER), cols)

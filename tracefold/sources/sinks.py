@@ -10,6 +10,10 @@ rerun backfill neither loses nor repeats rows.
   its highest version, so they see a trace either before or after a batch.
   Rows are partitioned by a hash bucket of the trace id, so a batch that
   reads the current rows of the traces it touches reads only their buckets.
+  Every so many versions a snapshot of the current rows is written beside
+  the log; readers start from the latest snapshot and read only the versions
+  after it, so reads do not grow with the length of the log. Old versions
+  are left in place for the store's retention policy.
 * ``DetailStore`` keeps span details partitioned by ``day`` and a hash
   bucket of the span id. A batch rewrites only the (day, bucket) partitions
   it touches (dynamic partition overwrite), not whole days. Its rows carry
@@ -22,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tracefold.session import checkpoint_root, path_exists
+from tracefold.session import checkpoint_root, list_dir, path_exists
 from tracefold.sources.schemas import DETAIL_COLUMNS, DETAIL_SCHEMA, SUMMARY_COLUMNS, SUMMARY_SCHEMA
 
 SEED_VERSION = 0
@@ -73,12 +77,45 @@ class TraceTable:
         df = self.spark.read.schema(self._schema()).parquet(self.path)
         return df if below is None else df.where(F.col("version") < below)
 
+    def _snapshot_root(self) -> str:
+        return self.path + "_snapshots"
+
+    def snapshots(self) -> list[int]:
+        """Complete snapshots, by the version they start after."""
+        out = []
+        root = self._snapshot_root()
+        if not path_exists(self.spark, root):
+            return out
+        for name in list_dir(self.spark, root):
+            if name.startswith("snapshot=") and path_exists(self.spark, f"{root}/{name}/_SUCCESS"):
+                out.append(int(name.split("=", 1)[1]))
+        return sorted(out)
+
+    def compact(self, upto: int) -> None:
+        """Write snapshot ``upto``: the current rows of all versions below it.
+        Rewriting the same snapshot gives the same rows."""
+        rows = self.current(below=upto).withColumn("key_bucket", key_bucket("traceId", self.buckets))
+        rows.write.mode("overwrite").partitionBy("key_bucket").parquet(f"{self._snapshot_root()}/snapshot={upto}")
+
+    def _readable(self, below: int | None) -> DataFrame:
+        """Rows that can be current below ``below``: the latest usable
+        snapshot (ranked just under the versions after it) and those versions."""
+        limit = below if below is not None else float("inf")
+        usable = [s for s in self.snapshots() if s <= limit]
+        df = self.versions(below)
+        if not usable:
+            return df
+        snap = usable[-1]
+        base = self.spark.read.schema(T.StructType([f for f in self._schema().fields if f.name != "version"])).parquet(
+            f"{self._snapshot_root()}/snapshot={snap}").withColumn("version", F.lit(snap - 1).cast("bigint"))
+        return base.unionByName(df.where(F.col("version") >= snap))
+
     def current(self, below: int | None = None, touched: DataFrame | None = None) -> DataFrame:
         """Each key's row from its highest version (below ``below`` if given),
         for all keys or only those in ``touched`` (a DataFrame holding
         ``traceId`` and possibly the other key columns). With ``touched``,
         only the hash buckets of those traces are read."""
-        df = self.versions(below)
+        df = self._readable(below)
         if touched is not None:
             on = [k for k in self.keys if k in touched.columns]
             buckets = touched.select(key_bucket("traceId", self.buckets).alias("key_bucket")).distinct()

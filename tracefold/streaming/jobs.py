@@ -126,11 +126,12 @@ def span_detail_job(spark: SparkSession, source: RecordSource, store_path: str,
 # Trace state ---------------------------------------------------------------
 
 def trace_state_job(spark: SparkSession, source: RecordSource, table_path: str, settings: StreamSettings,
-                    seed: DataFrame | None = None) -> StreamingQuery:
+                    seed: DataFrame | None = None, compact_every: int = 100) -> StreamingQuery:
     """All-time running summary per trace. The trace table is the state: each
     batch merges its fragments into the current rows of the traces it
     touches and records the changed traces as a new version. A replayed batch
-    reads only the versions before its own, so it writes the same rows."""
+    reads only the versions before its own, so it writes the same rows.
+    Every ``compact_every`` batches a snapshot bounds what later batches read."""
     table = TraceTable(spark, table_path)
     if seed is not None:
         table.seed(seed)
@@ -145,6 +146,8 @@ def trace_state_job(spark: SparkSession, source: RecordSource, table_path: str,
             parts = parts.unionByName(MG.summary_parts(prior))
         table.upsert(MG.fold_parts(MG.combine_parts(parts)), batch_id)
         frags.unpersist()
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            table.compact(version + 1)
 
     return _start(distinct_records(read_records(spark, source, settings)), settings, merge)
 
@@ -159,9 +162,10 @@ BUCKET = T.StructField("bucket", T.LongType())
 
 def trace_summary_job(spark: SparkSession, source: RecordSource, table_path: str, settings: StreamSettings,
                       window: dt.timedelta = WN.WINDOW, slide: dt.timedelta | None = None,
-                      border: dt.timedelta = WN.BORDER) -> StreamingQuery:
+                      border: dt.timedelta = WN.BORDER, compact_every: int = 100) -> StreamingQuery:
     """Fresh per-trace summaries over a sliding arrival-time window, upserted
-    by traceId. The slide defaults to the batch interval.
+    by traceId. The slide defaults to the batch interval. Every
+    ``compact_every`` batches both tables get a snapshot.
 
     State is a table of per-trace slide-bucket summaries beside the trace
     table. Each batch merges its fragments into the buckets they fall in,
@@ -212,6 +216,9 @@ def trace_summary_job(spark: SparkSession, source: RecordSource, table_path: str
         rows = WN.merge_summaries(inside.drop("bucket"), ["end_us"])
         table.upsert(rows.select(F.timestamp_micros("end_us").alias("window_end"), *SUMMARY_COLUMNS), batch_id)
         frags.unpersist()
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            buckets.compact(version + 1)
+            table.compact(version + 1)
 
     return _start(records, settings, upsert)
 
