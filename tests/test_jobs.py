@@ -269,3 +269,26 @@ def test_alerts_in_append_mode_once_windows_close(spark):
     want = stores.error_alerts_stream(spark, table_dir(FOLDER))
     cols = ["window_start", "serverCenter", "error_spans"]
     assert _rows(got, cols) == _rows(want, cols)
+
+
+def test_critical_paths_follow_the_last_ending_child(spark):
+    nodes = G.span_nodes(tables.messages(spark, table_dir(FOLDER)))
+    rows = {(r.traceId, r.id): r for r in nodes.collect()}
+    children = {}
+    for (t, i), r in rows.items():
+        if r.parent is not None and r.end is not None:
+            children.setdefault((t, r.parent), []).append(r)
+    want = {}
+    for (t, i), r in rows.items():
+        if r.parent is not None:
+            continue
+        path, cur = [i], i
+        while (t, cur) in children:
+            nxt = min(children[(t, cur)], key=lambda c: (-c.end, c.id)).id
+            if nxt in path:
+                break
+            path.append(nxt)
+            cur = nxt
+        want[(t, i)] = path
+    got = {(r.traceId, r.root_id): list(r.path) for r in G.critical_paths(nodes).collect()}
+    assert got == want

@@ -116,6 +116,7 @@ def critical_paths(nodes: DataFrame) -> DataFrame:
     end-to-end duration. Each step joins only the current path ends (one per
     root) to the table of last-ending children; a path never revisits a
     span, so the walk ends after at most as many steps as the deepest tree.
+    Each step's frontier and finished paths are checkpointed once.
     """
     checkpoint_root(nodes.sparkSession)
     timed = nodes.where(F.col("end").isNotNull())
@@ -128,21 +129,22 @@ def critical_paths(nodes: DataFrame) -> DataFrame:
         F.array("id").alias("path"), F.array(F.coalesce("service", F.lit(""))).alias("services"),
         (F.col("end") - F.col("start")).alias("end_to_end_us"),
     ).checkpoint()
-    done = None
+    finished_steps = []
     while True:
         joined = frontier.join(last_child, ["traceId", "cur"], "left")
         leaf = joined.where(F.col("next_id").isNull() | F.array_contains("path", F.col("next_id")))
-        finished = leaf.select("traceId", "root_id", "path", "services", "end_to_end_us")
-        done = finished if done is None else done.unionByName(finished)
+        finished_steps.append(leaf.select("traceId", "root_id", "path", "services", "end_to_end_us").checkpoint())
         frontier = joined.where(F.col("next_id").isNotNull() & ~F.array_contains("path", F.col("next_id"))).select(
             "traceId", "root_id", F.col("next_id").alias("cur"),
             F.concat("path", F.array("next_id")).alias("path"),
             F.concat("services", F.array(F.coalesce("next_service", F.lit("")))).alias("services"),
             "end_to_end_us",
         ).checkpoint()
-        done = done.checkpoint()
         if frontier.limit(1).count() == 0:
             break
+    done = finished_steps[0]
+    for step in finished_steps[1:]:
+        done = done.unionByName(step)
     return done.select(
         "traceId", "root_id", "path", "services",
         (F.size("path") - 1).cast("int").alias("hops"), "end_to_end_us",
