@@ -313,3 +313,39 @@ def test_endpoint_latency_quantiles_within_rank_error(spark):
         for q, v in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(rk - q * n) for rk in ranks) <= max(1.0, 0.01 * n) + 1
+
+
+def test_trace_sessions(spark):
+    import datetime as dt
+    folder = "odd"
+    gap = dt.timedelta(minutes=20)
+    frags = {}
+    for r in _full_records(folder):
+        reason, frag = brute.screen(r["value"])
+        if frag is not None:
+            frags.setdefault(frag["traceId"], []).append((r["arrival_ts"].replace(tzinfo=None), frag))
+    want = {}
+    for tid, items in frags.items():
+        items.sort(key=lambda x: x[0])
+        sessions, cur = [], [items[0]]
+        for prev, item in zip(items, items[1:]):
+            if item[0] - prev[0] >= gap:
+                sessions.append(cur)
+                cur = []
+            cur.append(item)
+        sessions.append(cur)
+        for sess in sessions:
+            m = brute.merge([f for _, f in sess])[tid]
+            want[(tid, sess[0][0])] = (sess[-1][0] + gap, m["maxDuration"], m["spanTotal"], m["userIds"],
+                                       sorted(m["serverSpan"].items()))
+    got = {}
+    for r in core_sessions(spark, folder):
+        got[(r.traceId, r.session_start.replace(tzinfo=None))] = (
+            r.session_end.replace(tzinfo=None), r.maxDuration, r.spanTotal, list(r.userIds),
+            sorted((k, (v.subSpanTotal, v.subMaxDuration)) for k, v in r.serverSpan.items()))
+    assert got == want
+
+
+def core_sessions(spark, folder):
+    from tracefold.plans import stores
+    return stores.trace_sessions(spark, table_dir(folder)).collect()
