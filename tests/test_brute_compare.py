@@ -349,3 +349,72 @@ def test_trace_sessions(spark):
 def core_sessions(spark, folder):
     from tracefold.plans import stores
     return stores.trace_sessions(spark, table_dir(folder)).collect()
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_arrival_lag(spark, folder):
+    want = {}
+    for r in _full_records(folder):
+        _, frag = brute.screen(r["value"])
+        if frag is None:
+            continue
+        arrival_ms = int(r["arrival_ts"].timestamp() * 1000)
+        lag = arrival_ms - frag["timestamp"] // 1000
+        if lag > 180_000:
+            want[r["msg_id"]] = (frag["traceId"], lag, "late")
+        elif lag < 0:
+            want[r["msg_id"]] = (frag["traceId"], lag, "future")
+    got = {r.msg_id: (r.traceId, r.lag_ms, r.kind) for r in core.arrival_lag(spark, table_dir(folder)).collect()}
+    assert got == want
+
+
+def _kept_spans(folder):
+    import datetime as dt
+    out = {}
+    for k, (_, elements) in _accepted(folder).items():
+        for i, e in enumerate(elements):
+            f = brute.span_facts(e, i)
+            if f["bad_detail"]:
+                break
+            marked = bool(f["host"]) and f["status"] >= 300
+            path = f["path"][1:] if f["path"].startswith("//") else f["path"]
+            day = dt.datetime.fromtimestamp((f["timestamp"] // 1000) / 1000, dt.timezone.utc).strftime("%Y.%m.%d")
+            out[(k, i)] = dict(f, day=day, center=(f["host"] + path) if marked else None, element=e)
+    return out
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_route_days_error_rates_and_documents(spark, folder):
+    kept = _kept_spans(folder)
+    days = {(r.msg_id, r.pos): (r.day, r.target) for r in core.route_spans_by_day(spark, table_dir(folder)).collect()}
+    assert days == {k: (v["day"], "span-detail-" + v["day"]) for k, v in kept.items()}
+    rates = {}
+    for v in kept.values():
+        if v["service"] is None:
+            continue
+        c = rates.setdefault((v["day"], v["service"]), [0, 0])
+        c[0] += 1
+        c[1] += v["center"] is not None
+    got = {(r.day, r.service): [r.spans, r.error_spans] for r in core.error_rate_by_service(spark, table_dir(folder)).collect()}
+    assert got == rates
+    docs = {(r.msg_id, r.pos): json.loads(r.doc) for r in core.span_documents(spark, table_dir(folder)).collect()}
+    for k, v in kept.items():
+        want = dict(v["element"])
+        if v["center"] is not None:
+            want["serverCenter"] = v["center"]
+            want["status"] = v["status"]
+        assert docs[k] == json.loads(json.dumps(want)), k
+    assert set(docs) == set(kept)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_endpoint_status_counts(spark, folder):
+    want = {}
+    for k, (_, elements) in _accepted(folder).items():
+        for i, e in enumerate(elements):
+            f = brute.span_facts(e, i)
+            if f["is_object"] and f.get("host"):
+                key = (f["host"], f["path"], f["status"])
+                want[key] = want.get(key, 0) + 1
+    got = {(r.host, r.path, r.status): r.spans for r in core.endpoint_status_counts(spark, table_dir(folder)).collect()}
+    assert got == want
