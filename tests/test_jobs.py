@@ -292,3 +292,20 @@ def test_critical_paths_follow_the_last_ending_child(spark):
         want[(t, i)] = path
     got = {(r.traceId, r.root_id): list(r.path) for r in G.critical_paths(nodes).collect()}
     assert got == want
+
+
+def test_service_fan_out_counts_children_per_node(spark):
+    nodes = G.span_nodes(tables.messages(spark, table_dir(FOLDER)))
+    rows = nodes.collect()
+    children = {}
+    for r in rows:
+        if r.parent is not None:
+            children[(r.traceId, r.parent)] = children.get((r.traceId, r.parent), 0) + 1
+    per = {}
+    for r in rows:
+        if r.service is None:
+            continue
+        per.setdefault(r.service, []).append(children.get((r.traceId, r.id), 0))
+    want = {s: (len(v), sum(v), max(v)) for s, v in per.items()}
+    got = {r.service: (r.spans, r.calls, r.max_children) for r in G.service_fan_out(nodes).collect()}
+    assert got == want

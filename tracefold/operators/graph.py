@@ -149,3 +149,24 @@ def critical_paths(nodes: DataFrame) -> DataFrame:
         "traceId", "root_id", "path", "services",
         (F.size("path") - 1).cast("int").alias("hops"), "end_to_end_us",
     )
+
+
+def service_fan_out(nodes: DataFrame) -> DataFrame:
+    """Per service: how many child spans each of its spans calls.
+
+    Children are counted per parent node (two-step aggregation: per
+    (trace, parent) first, then per service), including parents with no
+    children, so a hot trace never gathers in one task. Columns: service,
+    spans (its nodes), calls (their children in all), mean_children and
+    max_children."""
+    kids = nodes.where(F.col("parent").isNotNull()).groupBy("traceId", "parent").agg(
+        F.count(F.lit(1)).alias("children"))
+    per_node = nodes.where(F.col("service").isNotNull()).join(
+        kids.withColumnRenamed("parent", "id"), ["traceId", "id"], "left"
+    ).select("service", F.coalesce("children", F.lit(0)).cast("bigint").alias("children"))
+    return per_node.groupBy("service").agg(
+        F.count(F.lit(1)).alias("spans"),
+        F.sum("children").cast("bigint").alias("calls"),
+        (F.sum("children") / F.count(F.lit(1))).cast("double").alias("mean_children"),
+        F.max("children").cast("bigint").alias("max_children"),
+    )

@@ -32,3 +32,8 @@ def service_dependencies(spark: SparkSession, base_dir: str) -> DataFrame:
 def trace_critical_path(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per root span: the chain of last-ending child spans that sets its latency."""
     return G.critical_paths(_nodes(spark, base_dir))
+
+
+def service_fan_out(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per service: spans, child calls in all, and mean and largest children per span."""
+    return G.service_fan_out(_nodes(spark, base_dir))
