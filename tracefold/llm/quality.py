@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracefold.llm.joins import broadcast_if_small
 from tracefold.session import checkpoint_root
 
 SPACES = " \t\n\x0b\x0c\r"
@@ -99,15 +100,9 @@ def quality_rules(docs: DataFrame, max_share: float = 0.01, min_documents: int =
     )
 
 
-def keep_good_documents(docs: DataFrame, text_col: str = "text", source_col: str = "source", broadcast_rows: int = 500_000, **limits) -> DataFrame:
-    """The rows of ``docs`` that the quality rules keep, with all their columns.
-
-    The rejected texts are broadcast while there are at most ``broadcast_rows`` of them
-    (16 bytes each), and joined by shuffling beyond that.
-    """
+def keep_good_documents(docs: DataFrame, text_col: str = "text", source_col: str = "source", **limits) -> DataFrame:
+    """The rows of ``docs`` that the quality rules keep, with all their columns."""
     judged = quality_rules(docs, text_col=text_col, source_col=source_col, **limits)
     rejected = judged.where("not kept").select("source_hash", "text_hash").distinct().checkpoint()
-    if rejected.count() <= broadcast_rows:
-        rejected = F.broadcast(rejected)
     same = (hashed_source(source_col) == rejected["source_hash"]) & (F.xxhash64(text_col) == rejected["text_hash"])
-    return docs.join(rejected, same, "left_anti")
+    return docs.join(broadcast_if_small(rejected), same, "left_anti")
