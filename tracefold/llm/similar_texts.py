@@ -4,16 +4,16 @@ The Jaccard similarity of two sets bounds how many shingles differ. All possible
 are hashed to more segments than that, so similar sets agree on whole segments.
 Sets are compared within bands of similar size, each with its own number of segments.
 
-A set needs only some of its segments in the index. It first takes as many as two similar
-sets can differ in, plus some spare ones (in an order that all sets share), and then gives up the
-most frequent of those: segments inside widespread passages cost the most and tell the least.
-A set with too few segments is also indexed by each segment less one shingle.
-Candidates are verified on the full sets.
+Of its segments, a set keeps only the rarest, one more than two similar sets can differ in:
+segments inside widespread passages cost the most and tell the least. A set with too few
+segments for that is also indexed by each segment less one shingle. Candidates are verified
+on the full sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,64 +29,57 @@ from tracefold.session import checkpoint_root
 
 BAND = 3  # sizes of a band span a factor of 2**BAND
 ENTRIES_PER_RANGE = 1 << 20
-LOCAL = 8  # entries of a signature that one task sends through the index
+ENTRIES_PER_BLOCK = 1 << 22  # entries that a task gathers before it sends them
+MEMBERS_PER_BLOCK = 1 << 16
+LOCAL = 8  # entries of a signature that one block sends through the index
 FREQUENT = 1 << 30
-SPARE_BITS = np.uint64(31)
 KEY_LIMIT = 4_000_000  # keys of this many texts may be sent to the tasks
+PIVOTS = (1, 8, 32, 128)  # per segment, by round
 
 
-def text_keys(sets: Sets) -> np.ndarray:
-    """A hash per set whose lowest five bits hold the logarithm of its spare segments."""
-    spare = np.floor(np.log2(sets.sizes * 0.1 + 1)).astype(np.uint64)
-    return (sets.keys() & ~SPARE_BITS) | spare
+class Index(NamedTuple):
+    """Signatures of segments with the member each belongs to. A member is a set in one of
+    its bands; it may leave out its ``spare`` most frequent segments."""
 
+    signature: np.ndarray
+    member: np.ndarray
+    key: np.ndarray
+    spare: np.ndarray
 
-def segment_index(sets: Sets, keys: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures under which each set is indexed, and the sets' keys.
 
-    The lowest bit of a signature tells apart the two bands that a set can belong to.
-    """
+def segment_index(sets: Sets, percent: int) -> Index:
+    """Index sets by their segments. The lowest bit of a signature tells apart the bands of a set."""
     n = sets.sizes
     largest = n * 100 // percent  # a partner's largest size
     own = np.floor(np.log2(np.maximum(n, 1)) / BAND).astype(np.int64)
-    spare = np.int64(1) << (keys & SPARE_BITS).astype(np.int64)
-    found = []
+    signatures, members, spares = [], [], []
     for above in (0, 1):
         band = own + above
         lowest, highest = 1 << (band * BAND), (1 << ((band + 1) * BAND)) - 1
         # Sets of sizes a and b with similarity p differ in at most (1-p)/(1+p) * (a+b) shingles.
         differ = (n + np.minimum(largest, highest)) * (100 - percent) // (100 + percent)
         segments = np.where(highest < 64, 1 << 40, highest * 3 // 5).astype(np.uint64)
-        member = np.repeat((n > 0) & ((above == 0) | (largest >= lowest)), n)
-        doc, value = np.repeat(np.arange(len(n)), n)[member], sets.values[member]
-        if not len(doc):
-            continue
+        joined = np.repeat((n > 0) & ((above == 0) | (largest >= lowest)), n)
+        at, value = np.repeat(np.arange(len(n)), n)[joined], sets.values[joined]
         salt = band.astype(np.uint64) * MULTIPLIER
-        segment = mix(value + salt[doc]) % segments[doc]
-        order = np.lexsort((segment, doc))
-        doc, value, segment = doc[order], mix(value[order]), segment[order]
-        start = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (segment[1:] != segment[:-1])]))
-        total = np.add.reduceat(value, start)
-        held = doc[start]
-        count = np.bincount(held, minlength=len(n))
-
-        def signature(sums: np.ndarray, docs: np.ndarray) -> np.ndarray:
-            return (mix(sums + salt[docs]) & ~np.uint64(1)) | (band[docs] & 1).astype(np.uint64)
-
-        whole = signature(total, held)
-        order = np.lexsort((whole, held))
-        whole, at = whole[order], held[order]
-        rank = np.arange(len(at)) - np.repeat(np.cumsum(count) - count, count)
-        taken = rank < (differ + spare)[at]
-        found.append((whole[taken], keys[at[taken]]))
-        short = (count < differ + spare)[doc] & (highest >= 64)[doc]
+        segment = mix(value + salt[at]) % segments[at]
+        order = np.lexsort((segment, at))
+        at, value, segment = at[order], mix(value[order]), segment[order]
+        start = np.flatnonzero((np.diff(at, prepend=-1) != 0) | (np.diff(segment, prepend=np.uint64(0)) != 0))
+        total = np.add.reduceat(value, start) if len(start) else value
+        count = np.bincount(at[start], minlength=len(n))
+
+        def add(sums: np.ndarray, of: np.ndarray) -> None:
+            signatures.append((mix(sums + salt[of]) & ~np.uint64(1)) | (band[of] & 1).astype(np.uint64))
+            members.append(of + above * len(n))
+
+        add(total, at[start])
+        short = (count <= differ)[at]
         if short.any():
-            width = np.diff(start, append=len(doc))
-            less_one = np.repeat(total, width)[short] - value[short]
-            found.append((signature(less_one, doc[short])[less_one != 0], keys[doc[short]][less_one != 0]))
-    if not found:
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-    return tuple(np.concatenate(x) for x in zip(*found))
+            less_one = np.repeat(total, np.diff(start, append=len(at)))[short] - value[short]
+            add(less_one[less_one != 0], at[short][less_one != 0])
+        spares.append(np.maximum(count - differ - 1, 0))
+    return Index(np.concatenate(signatures), np.concatenate(members), np.tile(sets.keys(), 2), np.concatenate(spares))
 
 
 def profiles(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
@@ -97,76 +90,95 @@ def profiles(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFra
             texts = batch.column(1).to_pylist()
             for a, b in slices(texts):
                 sets = shingle_sets(texts[a:b], width)
-                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], pa.array(sets.sizes), pa.array(text_keys(sets).view(np.int64))], names=["doc_id", "n_shingles", "key"])
+                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], pa.array(sets.sizes), pa.array(sets.keys().view(np.int64))], names=["doc_id", "n_shingles", "key"])
 
     kind = docs.select(id_col).schema[0].dataType.simpleString()
     return docs.select(id_col, text_col).mapInArrow(describe, f"doc_id {kind}, n_shingles long, key long")
 
 
+BLOCK = "span long, aside long, low binary, member binary, frequent binary, key binary, spare binary"
+
+
+def blocks(parts: list[Index], ranges: int) -> Iterator[dict]:
+    """Pack entries by range of signatures. Of a signature with many entries here, only
+    LOCAL go to its range; the others are known to be shared and go aside."""
+    signature = np.concatenate([p.signature for p in parts])
+    before = np.cumsum([0, *(len(p.key) for p in parts)])
+    member = np.concatenate([p.member + b for p, b in zip(parts, before)])
+    key, spare = np.concatenate([p.key for p in parts]), np.concatenate([p.spare for p in parts]).astype(np.uint32)
+    span, low = ((signature >> np.uint64(32)) % np.uint64(ranges)).astype(np.int64), signature.astype(np.uint32)
+    order = np.argsort((span.astype(np.uint64) << np.uint64(32)) | low, kind="stable")
+    span, low, member = span[order], low[order], member[order]
+    start = np.flatnonzero((np.diff(span, prepend=-1) != 0) | (np.diff(low, prepend=np.uint32(0)) != 0))
+    size = np.diff(start, append=len(span))
+    frequent, around = np.repeat(size > LOCAL, size), np.arange(len(span)) - np.repeat(start, size) >= LOCAL
+    for aside in (False, True):
+        chosen = np.flatnonzero(around == aside)
+        cuts = np.flatnonzero(np.diff(span[chosen], prepend=-1)).tolist()
+        for first, last in zip(cuts, [*cuts[1:], len(chosen)]):
+            i = chosen[first:last]
+            named, at = np.unique(member[i], return_inverse=True)
+            yield {
+                "span": int(span[i[0]]),
+                "aside": 1 + int(key[named[0]] >> np.uint64(44)) if aside else 0,  # spread at random
+                "low": low[i].tobytes(), "member": at.astype(np.uint16 if len(named) <= 1 << 16 else np.uint32).tobytes(),
+                "frequent": np.packbits(frequent[i]).tobytes(), "key": key[named].tobytes(), "spare": spare[named].tobytes(),
+            }
+
+
+def unpacked(block: dict) -> tuple[np.ndarray, ...]:
+    low, key = np.frombuffer(block["low"], np.uint32), np.frombuffer(block["key"], np.int64)
+    at = np.frombuffer(block["member"], np.uint16 if len(key) <= 1 << 16 else np.uint32)
+    flag = np.unpackbits(np.frombuffer(block["frequent"], np.uint8), count=len(low))
+    return low, key[at], np.frombuffer(block["spare"], np.uint32)[at], flag
+
+
 def shared_segments(docs: DataFrame, text_col: str, width: int, percent: int, ranges: int) -> DataFrame:
-    """``signature, key, frequency`` of the indexed segments that several texts share.
+    """``signature, key, spare, frequency`` of the segments that several texts share.
 
-    Tasks send their entries as packed arrays by range of signatures. Of a signature that is
-    frequent within one task, only LOCAL entries take that way; the others are known to be
-    shared and go around it, so that no range grows with the number of equal entries.
+    Entries travel as packed arrays, and a task sends only a few of equal ones to their range,
+    so no range grows with the number of equal entries.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, parts = np.zeros(0, np.uint64), []
+        schema = pa.schema([(c.split()[0], pa.int64() if c.endswith("long") else pa.binary()) for c in BLOCK.split(", ")])
+        parts: list[Index] = []
+        seen = np.zeros(0, np.uint64)
         for batch in batches:
             texts = batch.column(0).to_pylist()
             for a, b in slices(texts):
                 sets = shingle_sets(texts[a:b], width)
-                keys = text_keys(sets)
+                keys = sets.keys()
                 new = np.zeros(len(keys), bool)
                 new[np.unique(keys, return_index=True)[1]] = True
                 new &= (sets.sizes > 0) & ~np.isin(keys, seen)
                 seen = np.concatenate([seen, keys[new]])
-                parts.append(segment_index(Sets(sets.values[np.repeat(new, sets.sizes)], sets.sizes[new]), keys[new], percent))
-        if not parts:
-            return
-        signature, key = (np.concatenate(x) for x in zip(*parts))
-        span = (signature >> np.uint64(32)) % np.uint64(ranges)
-        low = signature.astype(np.uint32)
-        order = np.lexsort((low, span))
-        span, low, key = span[order].astype(np.int64), low[order], key[order]
-        start = np.flatnonzero(np.concatenate([[True], (span[1:] != span[:-1]) | (low[1:] != low[:-1])])) if len(span) else np.zeros(0, np.int64)
-        size = np.diff(start, append=len(span))
-        rank = np.arange(len(span)) - np.repeat(start, size)
-        frequent, around = np.repeat(size > LOCAL, size), rank >= LOCAL
-        rows = []
-        for aside in (False, True):
-            chosen = np.flatnonzero(around == aside)
-            cuts = np.flatnonzero(np.diff(span[chosen], prepend=-1))
-            for first, last in zip(cuts.tolist(), [*cuts[1:].tolist(), len(chosen)]):
-                i = chosen[first:last]
-                # Entries that go around are spread at random: they need no partner there.
-                salt = int(key[i[0]] % np.uint64(1 << 20))
-                rows.append((int(span[i[0]]), salt + 1 if aside else 0, low[i].tobytes(), key[i].tobytes(), np.packbits(frequent[i]).tobytes()))
-        yield pa.RecordBatch.from_pylist([dict(zip(("span", "aside", "low", "key", "frequent"), r)) for r in rows], schema=pa.schema([("span", pa.int64()), ("aside", pa.int64()), ("low", pa.binary()), ("key", pa.binary()), ("frequent", pa.binary())]))
+                parts.append(segment_index(Sets(sets.values[np.repeat(new, sets.sizes)], sets.sizes[new]), percent))
+                if sum(len(p.signature) for p in parts) > ENTRIES_PER_BLOCK or sum(len(p.key) for p in parts) > MEMBERS_PER_BLOCK:
+                    yield pa.RecordBatch.from_pylist(list(blocks(parts, ranges)), schema=schema)
+                    parts = []
+        if parts:
+            yield pa.RecordBatch.from_pylist(list(blocks(parts, ranges)), schema=schema)
 
     def match(group: tuple, table: pa.Table) -> pa.Table:
-        blocks = table.to_pylist()
-        low = np.concatenate([np.frombuffer(b["low"], np.uint32) for b in blocks])
-        key = np.concatenate([np.frombuffer(b["key"], np.int64) for b in blocks])
+        low, key, spare, flag = (np.concatenate(x) for x in zip(*map(unpacked, table.to_pylist())))
         if group[1].as_py():
             frequency = np.full(len(low), FREQUENT)
         else:
-            flag = np.concatenate([np.unpackbits(np.frombuffer(b["frequent"], np.uint8), count=len(b["low"]) // 4) for b in blocks])
             order = np.lexsort((key, low))
-            low, key, flag = low[order], key[order], flag[order]
-            new = np.concatenate([[True], (low[1:] != low[:-1]) | (key[1:] != key[:-1])])
-            low, key, flag = low[new], key[new], flag[new]
-            start = np.flatnonzero(np.concatenate([[True], low[1:] != low[:-1]]))
+            low, key, spare, flag = low[order], key[order], spare[order], flag[order]
+            new = (np.diff(low, prepend=np.uint32(0)) != 0) | (np.diff(key, prepend=np.int64(0)) != 0)
+            low, key, spare, flag = low[new], key[new], spare[new], flag[new]
+            start = np.flatnonzero(np.diff(low, prepend=~low[:1]))
             size = np.diff(start, append=len(low))
             frequency = np.repeat(np.where(np.maximum.reduceat(flag, start) > 0, FREQUENT, size), size)
             shared = frequency > 1
-            low, key, frequency = low[shared], key[shared], frequency[shared]
+            low, key, spare, frequency = low[shared], key[shared], spare[shared], frequency[shared]
         signature = (np.int64(group[0].as_py()) << 32) | low.astype(np.int64)
-        return pa.table({"signature": signature, "key": key, "frequency": frequency.astype(np.int64)})
+        return pa.table({"signature": signature, "key": key, "spare": spare.astype(np.int64), "frequency": frequency.astype(np.int64)})
 
-    sent = docs.select(text_col).mapInArrow(send, "span long, aside long, low binary, key binary, frequent binary")
-    return sent.groupBy("span", "aside").applyInArrow(match, "signature long, key long, frequency long")
+    sent = docs.select(text_col).mapInArrow(send, BLOCK)
+    return sent.groupBy("span", "aside").applyInArrow(match, "signature long, key long, spare long, frequency long")
 
 
 def shingles_of(docs: DataFrame, text_col: str, width: int, keys: DataFrame) -> DataFrame:
@@ -180,7 +192,7 @@ def shingles_of(docs: DataFrame, text_col: str, width: int, keys: DataFrame) ->
             texts = batch.column(0).to_pylist()
             for a, b in slices(texts):
                 sets = shingle_sets(texts[a:b], width)
-                key = text_keys(sets).view(np.int64)
+                key = sets.keys().view(np.int64)
                 values, ends = sets.values.view(np.int64), sets.ends
                 chosen = np.flatnonzero(np.isin(key, wanted.value) if wanted else sets.sizes > 0)
                 chosen = [i for i in chosen.tolist() if not (key[i] in done or done.add(key[i]))]
@@ -195,31 +207,36 @@ def shingles_of(docs: DataFrame, text_col: str, width: int, keys: DataFrame) ->
 def linked_keys(docs: DataFrame, text_col: str, width: int, percent: int, total_shingles: int) -> DataFrame:
     """``node, root`` of the text keys that have a similar partner, by connected component.
 
-    In each round, every text that shares a segment is compared with one pivot of that segment,
-    and the pivot then leaves it. Only segments whose texts are still in several components go on, so a
-    large group of near copies is settled in a round or two and no group is expanded into pairs.
+    In each round, the texts that share a segment are compared with pivots of that segment,
+    which then leave it. Only segments whose texts are still in several components go on, so a
+    large group of near copies is settled at once and no group is expanded into pairs.
     """
-    ranges = max(1, total_shingles // 2 // ENTRIES_PER_RANGE)
+    ranges = max(1, total_shingles // ENTRIES_PER_RANGE)
     order = Window.partitionBy("key", F.col("signature").bitwiseAND(1)).orderBy(F.desc("frequency"), "signature")
-    spare = F.expr("shiftleft(1, cast(key & 31 as int))")
-    members = shared_segments(docs, text_col, width, percent, ranges).withColumn("rank", F.row_number().over(order)).where(F.col("rank") >= spare).select("signature", "key").checkpoint()
+    members = shared_segments(docs, text_col, width, percent, ranges).withColumn("rank", F.row_number().over(order)).where("rank > spare")
+    members = members.select("signature", "key", F.col("key").alias("root")).checkpoint()
     texts = shingles_of(docs, text_col, width, members.select("key").distinct().checkpoint()).checkpoint()
-    links, roots = None, None
+    links, number = None, 0
     while True:
-        pivots = members.groupBy("signature").agg(F.min("key").alias("pivot"), F.max("key").alias("last")).where("pivot != last").drop("last")
-        members = members.join(pivots, "signature").where("key != pivot").checkpoint()
-        pairs = members.select("pivot", "key").distinct()
-        a, b = texts.toDF("key", "x"), texts.toDF("pivot", "y")
+        several = PIVOTS[min(number, len(PIVOTS) - 1)]
+        draw = [F.min(F.struct(F.xxhash64("key", F.lit(i)).alias("h"), "key", "root")) for i in range(several)]
+        pivots = members.groupBy("signature").agg(F.array_distinct(F.transform(F.array(*draw), lambda x: F.struct(x["key"].alias("key"), x["root"].alias("root")))).alias("pivots"), F.min("root").alias("low"), F.max("root").alias("high"))
+        members = members.join(pivots.where("low != high").drop("low", "high"), "signature")
+        other = F.filter("pivots", lambda p: (p["root"] != F.col("root")))
+        pairs = members.select("key", F.explode(other).alias("p")).select(F.least("key", "p.key").alias("a"), F.greatest("key", "p.key").alias("b")).distinct()
+        x, y = texts.toDF("a", "x"), texts.toDF("b", "y")
         common = F.size(F.array_intersect("x", "y"))
-        similar = 100 * common >= percent * (F.size("x") + F.size("y") - common)
-        found = pairs.join(a, "key").join(b, "pivot").where(similar).select(F.col("pivot").alias("a"), F.col("key").alias("b"))
-        links = (found if links is None else links.union(found)).checkpoint()
+        sizes = F.size("x") + F.size("y")
+        found = pairs.join(x, "a").join(y, "b").where(common * (100 + percent) >= sizes * percent).select("a", "b").checkpoint()
+        links = found if links is None else links.union(found)
         roots = components(links)
-        labelled = members.drop("pivot").join(roots, members["key"] == roots["node"], "left").select("signature", "key", F.coalesce("root", "key").alias("root"))
-        open_ones = labelled.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("signature")
-        members = labelled.join(open_ones, "signature").select("signature", "key").checkpoint()
+        members = members.where(~F.exists("pivots", lambda p: p["key"] == F.col("key"))).select("signature", "key")
+        members = members.join(roots, members["key"] == roots["node"], "left").select("signature", "key", F.coalesce("root", "key").alias("root"))
+        open_ones = members.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("signature")
+        members = members.join(open_ones, "signature").checkpoint()
         if members.isEmpty():
             return roots
+        number += 1
 
 
 def similar_groups(docs: DataFrame, percent: int = 75, width: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
