@@ -50,7 +50,7 @@ def text_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return span_hashes(blob, starts, ends - starts), counts
 
 
-def slices(texts: list[str | None], chars: int = 1 << 21):
+def slices(texts: list[str | None], chars: int = 1 << 18):
     """Ranges of consecutive texts with about ``chars`` characters each, so that
     the arrays made from them stay small whatever the batch holds."""
     first = size = 0
