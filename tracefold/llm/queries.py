@@ -7,13 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracefold.llm.byte_model import score_texts
 from tracefold.llm.licenses import license_scan
 from tracefold.llm.mixing import mix_sources
 from tracefold.llm.packing import pack
 from tracefold.llm.private_data import private_spans
 from tracefold.llm.quality import quality_rules
 from tracefold.llm.sharding import shard_documents
+from tracefold.llm.similar_texts import similar_groups
 from tracefold.llm.token_counts import token_counts
+from tracefold.llm.top_products import top_products
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -25,6 +28,11 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents linked by a shingle similarity of 0.75 or more."""
+    return similar_groups(documents(spark, base_dir), percent=75, width=5)
+
+
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's place in eight shards of nearly equal bytes."""
     placed = shard_documents(documents(spark, base_dir), shards=8)
@@ -43,11 +51,21 @@ def private_data(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.withColumn("spans", F.array_join(listed, ","))
 
 
+def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probabilities of every document by word frequencies and by the trained byte model."""
+    return score_texts(documents(spark, base_dir))
+
+
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents packed into training sequences of at most 1024 tokens."""
     return pack(documents(spark, base_dir), tokenizer_file(), window=1024)
 
 
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 vectors with the highest inner product for every twentieth vector."""
+    return top_products(spark.read.parquet(f"{base_dir}/embeddings.parquet"), F.col("vec_id") % 20 == 0, k=20)
+
+
 def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents repeated so that small sources weigh up to twice as much, without their texts."""
     mixed = mix_sources(documents(spark, base_dir), max_repeats=2.0)
