@@ -34,7 +34,7 @@ MEMBERS_PER_BLOCK = 1 << 16
 LOCAL = 8  # entries of a signature that one block sends through the index
 FREQUENT = 1 << 30
 KEY_LIMIT = 4_000_000  # keys of this many texts may be sent to the tasks
-PIVOTS = (1, 8, 32, 128)  # per segment, by round
+PIVOTS = (1, 8, 32)  # per segment, by round
 
 
 class Index(NamedTuple):
@@ -216,20 +216,20 @@ def linked_keys(docs: DataFrame, text_col: str, width: int, percent: int, total_
     members = shared_segments(docs, text_col, width, percent, ranges).withColumn("rank", F.row_number().over(order)).where("rank > spare")
     members = members.select("signature", "key", F.col("key").alias("root")).checkpoint()
     texts = shingles_of(docs, text_col, width, members.select("key").distinct().checkpoint()).checkpoint()
-    links, number = None, 0
+    roots, number = None, 0
     while True:
         several = PIVOTS[min(number, len(PIVOTS) - 1)]
-        draw = [F.min(F.struct(F.xxhash64("key", F.lit(i)).alias("h"), "key", "root")) for i in range(several)]
-        pivots = members.groupBy("signature").agg(F.array_distinct(F.transform(F.array(*draw), lambda x: F.struct(x["key"].alias("key"), x["root"].alias("root")))).alias("pivots"), F.min("root").alias("low"), F.max("root").alias("high"))
-        members = members.join(pivots.where("low != high").drop("low", "high"), "signature")
+        drawn = members.withColumn("i", F.explode(F.sequence(F.lit(1), F.lit(several)))) if several > 1 else members.withColumn("i", F.lit(1))
+        drawn = drawn.groupBy("signature", "i").agg(F.min(F.struct(F.xxhash64("key", "i").alias("h"), "key", "root")).alias("pivot"), F.min("root").alias("low"), F.max("root").alias("high"))
+        pivots = drawn.where("low != high").groupBy("signature").agg(F.collect_set(F.struct("pivot.key", "pivot.root")).alias("pivots"))
+        members = members.join(pivots, "signature")
         other = F.filter("pivots", lambda p: (p["root"] != F.col("root")))
         pairs = members.select("key", F.explode(other).alias("p")).select(F.least("key", "p.key").alias("a"), F.greatest("key", "p.key").alias("b")).distinct()
         x, y = texts.toDF("a", "x"), texts.toDF("b", "y")
         common = F.size(F.array_intersect("x", "y"))
         sizes = F.size("x") + F.size("y")
         found = pairs.join(x, "a").join(y, "b").where(common * (100 + percent) >= sizes * percent).select("a", "b").checkpoint()
-        links = found if links is None else links.union(found)
-        roots = components(links)
+        roots = components(found if roots is None else found.union(roots))
         members = members.where(~F.exists("pivots", lambda p: p["key"] == F.col("key"))).select("signature", "key")
         members = members.join(roots, members["key"] == roots["node"], "left").select("signature", "key", F.coalesce("root", "key").alias("root"))
         open_ones = members.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("signature")
