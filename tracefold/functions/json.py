@@ -45,8 +45,24 @@ def text_int(text: Column) -> Column:
 
 
 def vlong(v: Column) -> Column:
-    """A JSON integer, or a string holding one, as bigint; else null."""
-    return _int_of_text(vtext(v), "bigint")
+    """A JSON integer, or a string holding one, as bigint; else null. A number
+    written with a fraction, such as 10.0, is no integer."""
+    return F.when(F.schema_of_variant(v).isin("BIGINT", "STRING"), _int_of_text(vtext(v), "bigint"))
+
+
+def parse_with_seal(text: Column) -> Column:
+    """The text and its digest parsed together, as the elements of one array.
+
+    The JSON parser stops at the end of a document and ignores what follows. Only if
+    the text is exactly one document are there two elements, the second being the
+    digest; ``whole_document`` checks that.
+    """
+    return as_array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.sha2(text, 256), F.lit('"]'))))
+
+
+def whole_document(sealed: Column, text: Column) -> Column:
+    """The parsed document if the text holds nothing else, or null."""
+    return F.when((F.size(sealed) == 2) & (vtext(F.get(sealed, F.lit(1))) == F.sha2(text, 256)), F.get(sealed, F.lit(0)))
 
 
 def as_object(v: Column, fields: dict[str, str]) -> Column:

@@ -53,8 +53,9 @@ def parsed_records(messages: DataFrame) -> DataFrame:
     df = materialize(
         messages, RECORD_COLUMNS,
         wrapped=(first == "{"),
-        doc=F.when(shaped, F.try_parse_json(value)),
+        sealed=F.when(shaped, J.parse_with_seal(value)),
     )
+    df = materialize(df, [*RECORD_COLUMNS, "wrapped"], doc=J.whole_document(F.col("sealed"), value))
     doc = F.col("doc")
     elements = F.when(~F.col("wrapped"), J.as_array(doc)).otherwise(J.as_array(J.vget(doc, "$.message")))
     df = materialize(
@@ -133,7 +134,7 @@ def json_object_records(messages: DataFrame) -> DataFrame:
     is_object = (
         (F.substring(trimmed, 1, 1) == "{")
         & (F.substring(trimmed, -1, 1) == "}")
-        & F.try_parse_json(trimmed).isNotNull()
+        & J.whole_document(J.parse_with_seal(trimmed), trimmed).isNotNull()
     )
     return one_per_record(messages.where(is_object).select("msg_id", "key"))
 

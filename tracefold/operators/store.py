@@ -42,11 +42,12 @@ def canonical_json(doc):
 def detail_audit(store: DataFrame, survivors: DataFrame) -> DataFrame:
     """For each surviving new row: insert or replace, and whether a replaced
     stored document changed (null for inserts)."""
-    stored = store.where(F.col("id").isNotNull()).select("day", "id", F.col("doc").alias("old_doc"))
+    # A key may have several stored rows; the new row changes it unless all of them equal it.
+    form = F.coalesce(canonical_json(F.col("doc")), F.col("doc"))
+    stored = store.where(F.col("id").isNotNull()).groupBy("day", "id").agg(F.min(form).alias("low"), F.max(form).alias("high"), F.lit(True).alias("held"))
     joined = survivors.join(stored, ["day", "id"], "left")
-    replaced = F.col("id").isNotNull() & F.col("old_doc").isNotNull()
-    changed = F.when(replaced, ~F.coalesce(canonical_json(F.col("doc")) == canonical_json(F.col("old_doc")),
-                                          F.col("doc") == F.col("old_doc")))
+    replaced = F.col("id").isNotNull() & F.col("held").isNotNull()
+    changed = F.when(replaced, ~((form == F.col("low")) & (form == F.col("high"))))
     return joined.select(
         "day", "id",
         F.when(replaced, F.lit("replace")).otherwise(F.lit("insert")).alias("action"),

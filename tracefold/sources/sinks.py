@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tracefold.session import checkpoint_root, list_dir, path_exists
+from tracefold.session import checkpoint_root, list_dir, mark, path_exists
 from tracefold.sources.schemas import DETAIL_COLUMNS, DETAIL_SCHEMA, SUMMARY_COLUMNS, SUMMARY_SCHEMA
 
 SEED_VERSION = 0
@@ -165,17 +165,30 @@ class DetailStore:
         ])
 
     def _write(self, rows: DataFrame) -> None:
-        if "id_bucket" not in rows.columns:
-            rows = rows.withColumn("id_bucket", key_bucket("id", self.buckets))
         (rows.select(*[f.name for f in self._schema().fields])
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("day", "id_bucket")
          .parquet(self.path))
 
+    def _bucket(self, batch: int):
+        """Hash bucket of the id. Rows without one are never replaced: those of
+        each batch have a bucket of their own (below 0), which no other batch writes."""
+        return F.when(F.col("id").isNull(), F.lit(-2 - batch)).otherwise(key_bucket("id", self.buckets)).cast("int")
+
     def seed(self, stored: DataFrame) -> None:
+        """Load an earlier store, once: a restarted job keeps what it has written.
+
+        A marker tells that the load is complete. Before that no batch has been
+        applied, so a load that broke off is simply repeated.
+        """
+        marker = f"{self.path}/_seeded"
+        if path_exists(self.spark, marker):
+            return
         self._write(stored.withColumn("src_order", F.lit(None).cast(ORDER_TYPE))
-                    .withColumn("src_batch", F.lit(-1).cast("bigint")))
+                    .withColumn("src_batch", F.lit(-1).cast("bigint"))
+                    .withColumn("id_bucket", self._bucket(-1)))
+        mark(self.spark, marker)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self._schema()).parquet(self.path)
@@ -190,18 +203,20 @@ class DetailStore:
             *DETAIL_COLUMNS,
             F.struct(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ORDER_TYPE.fields]).alias("src_order"),
             F.lit(batch_id).cast("bigint").alias("src_batch"),
-        ).withColumn("id_bucket", key_bucket("id", self.buckets))
+        ).withColumn("id_bucket", self._bucket(batch_id)).persist()
         touched = new.select("day", "id_bucket").distinct()
         base = self.read().join(touched, ["day", "id_bucket"], "left_semi").where(F.col("src_batch") != batch_id)
         both = base.select(*new.columns).unionByName(new)
-        keyed = both.where(F.col("id").isNotNull())
-        rank = F.struct(F.col("src_order").isNotNull().alias("is_new"), F.col("src_order").alias("o"))
-        winners = keyed.groupBy("day", "id").agg(
-            F.max(F.struct(rank.alias("rank"), "serverCenter", "status", "doc", "src_order", "src_batch")).alias("w")
-        ).select("day", "id", "w.serverCenter", "w.status", "w.doc", "w.src_order", "w.src_batch",
-                 key_bucket("id", self.buckets).alias("id_bucket"))
-        result = winners.unionByName(both.where(F.col("id").isNull()).select(*winners.columns))
+        # Streamed rows compete by record order. Seeded rows with the same day and id may be
+        # several; they all stay until a streamed row takes their place.
+        streamed = both.where(F.col("id").isNotNull() & F.col("src_order").isNotNull())
+        winners = streamed.groupBy("day", "id").agg(
+            F.max(F.struct("src_order", "serverCenter", "status", "doc", "src_batch", "id_bucket")).alias("w")
+        ).select("day", "id", "w.serverCenter", "w.status", "w.doc", "w.src_order", "w.src_batch", "w.id_bucket")
+        seeded = both.where(F.col("id").isNotNull() & F.col("src_order").isNull()).join(winners.select("day", "id"), ["day", "id"], "left_anti")
+        result = winners.unionByName(seeded.select(*winners.columns)).unionByName(both.where(F.col("id").isNull()).select(*winners.columns))
         # The result reads the folder it replaces: cut the lineage into the
         # shared checkpoint folder before overwriting.
         checkpoint_root(self.spark)
         self._write(result.checkpoint(eager=True))
+        new.unpersist()

@@ -29,23 +29,8 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base_dir, name))
 
 
-def spread_records(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Give a small record table at least one partition per core.
-
-    Parsing is CPU-bound, and a file with one row group is read by one task.
-    When the scan already has a partition per core (any large table) this is a
-    no-op and the record text is never shuffled. Otherwise records are
-    hash-partitioned by ``msg_id``, which also places the copies of a record
-    together, so removing copies later needs no further shuffle.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, "msg_id")
-
-
 def messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread_records(spark, read_table(spark, base_dir, "span_messages"))
+    return read_table(spark, base_dir, "span_messages")
 
 
 def stored_traces(spark: SparkSession, base_dir: str) -> DataFrame:

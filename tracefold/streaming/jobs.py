@@ -233,12 +233,16 @@ def trace_summary_counts(spark: SparkSession, table_path: str) -> DataFrame:
 def windowed_count_job(spark: SparkSession, source: RecordSource, table_path: str, settings: StreamSettings,
                        rows_of_batch, key: str, window: dt.timedelta, value: str, value_name: str,
                        count_name: str, output_mode: str = "update",
-                       watermark: str = DEFAULT_WATERMARK) -> StreamingQuery:
+                       watermark: str | None = None) -> StreamingQuery:
     """Sum ``weight`` per tumbling arrival-time window and ``key``, with the
     largest ``value``. ``rows_of_batch`` turns records into rows with
     ``arrival_ts``, ``key``, ``value`` and ``weight``. In append mode a window is written once complete
     (after the watermark passes it); in update mode every change is written
-    and readers keep each window's latest counts."""
+    and readers keep each window's latest counts. Without a ``watermark`` every
+    record counts, however late, and the state keeps all windows; append mode
+    needs one (a day by default) and drops later records."""
+    if watermark is None and output_mode == "append":
+        watermark = DEFAULT_WATERMARK
     records = distinct_records(read_records(spark, source, settings), watermark)
     rows = rows_of_batch(records)
     agg = rows.groupBy(F.window("arrival_ts", f"{int(window.total_seconds())} seconds"), key).agg(
