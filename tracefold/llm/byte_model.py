@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from tracefold.llm.hashing import slices, text_words
 from tracefold.session import checkpoint_root
 
-ORDER = 4  # longest context, in bytes
+ORDER = 5  # longest context, in bytes
 START, END = 0xFE, 0xFF  # bytes that UTF-8 never uses
-NODES = 1 << 18  # contexts hold a byte if it is at least this fraction of all bytes there
+NODES = 1 << 21  # contexts hold a byte if it is at least this fraction of all bytes there
 COMMON_WORDS = 1 << 18
 WORD, TEXT_END = -1, 0
 COUNTS = pa.schema([("kind", pa.int32()), ("item", pa.int64()), ("n", pa.int64())])
