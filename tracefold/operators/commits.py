@@ -43,19 +43,16 @@ def resume_after_commit(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """For each group, the distinct records at or after its resume offset. A
     partition the group never committed resumes at its smallest offset.
 
-    A group's partitions are those of the topics it commits to (an equi-join
-    on ``topic``). The start table has one row per group and partition, a
-    size set by the topic layout rather than the data, so it is broadcast to
-    the record scan.
+    Every group reads every partition. The start table has one row per group
+    and partition; whether it is broadcast to the record scan is left to Spark,
+    which knows its size when it runs.
     """
-    recs = messages.select("msg_id", "topic", "kafka_partition", "kafka_offset").distinct()
-    groups = commits.select("group_id", "topic").distinct()
-    parts = messages.groupBy("topic", "kafka_partition").agg(F.min("kafka_offset").alias("first_offset"))
-    grid = groups.join(parts, "topic")
-    starts = grid.join(resume_offsets(commits), ["group_id", "kafka_partition"], "left").select(
-        "group_id", "topic", "kafka_partition", F.coalesce("committed_offset", "first_offset").alias("start")
+    recs = messages.select("msg_id", "kafka_partition", "kafka_offset").distinct()
+    groups = commits.select("group_id").distinct()
+    starts = partition_ends(messages).crossJoin(groups).join(resume_offsets(commits), ["group_id", "kafka_partition"], "left").select(
+        "group_id", "kafka_partition", F.coalesce("committed_offset", "first_offset").alias("start")
     )
-    joined = recs.join(F.broadcast(starts), ["topic", "kafka_partition"]).where(F.col("kafka_offset") >= F.col("start"))
+    joined = recs.join(starts, "kafka_partition").where(F.col("kafka_offset") >= F.col("start"))
     return joined.select("group_id", "msg_id", "kafka_partition", "kafka_offset")
 
 
