@@ -37,10 +37,12 @@ def value_digest(value):
 def duplicate_records(messages: DataFrame) -> DataFrame:
     """Replayed records (a msg_id read more than once) and re-sent values (the
     same text under several msg_ids). Values are compared by SHA-256 digest,
-    so only 32 bytes per record are shuffled."""
+    so only 32 bytes per record are shuffled. A record without a value goes by
+    its own id, which keeps such records apart."""
+    digest = F.first(value_digest(F.col("value")), ignorenulls=True)
     per_msg = messages.groupBy("msg_id").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.first(value_digest(F.col("value")), ignorenulls=True).alias("digest"),
+        F.coalesce(digest, F.concat(F.lit("id "), "msg_id")).alias("digest"),
     )
     per_value = per_msg.where(F.col("digest").isNotNull()).groupBy("digest").agg(
         F.count(F.lit(1)).alias("same_value_msgs")
