@@ -91,6 +91,8 @@ def test_tokens_and_packing_match_the_library(docs, nothing, tokenizer):
             assert r["offset"] == end
             end += r["length"]
         assert end <= 64
+    ids = {i: [x for r in sorted(rows, key=lambda r: r["start"]) if r["doc_id"] == i for x in r["ids"]] for i in want}
+    assert ids == {i: [*library.encode(t or "", add_special_tokens=False).ids, 0] for i, t in enumerate(_texts())}
     assert pack(nothing, tokenizer).count() == token_counts(nothing, tokenizer).count() == 0
 
 

@@ -8,7 +8,6 @@ room fits it most tightly; a segment tree over the amounts of free room finds it
 from __future__ import annotations
 
 import math
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracefold.llm.hashing import slices
 from tracefold.llm.tokens import encoder
-from tracefold.session import checkpoint_root
 
 PIECES_PER_GROUP = 8192  # enough for a tight packing, few enough for one small task
 
@@ -25,7 +24,7 @@ PIECES_PER_GROUP = 8192  # enough for a tight packing, few enough for one small
 def document_pieces(docs: DataFrame, tokenizer: str, window: int, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Cut every document's ids, with ``end_id`` after them, into full windows and a rest.
 
-    One row per piece: ``doc_id, start, length, ids_crc32, doc_tokens``. A null or
+    One row per piece: ``doc_id, start, length, ids, doc_tokens``. A null or
     empty text is a document of one id, the end.
     """
     kind = docs.select(id_col).schema[0].dataType.simpleString()
@@ -33,22 +32,20 @@ def document_pieces(docs: DataFrame, tokenizer: str, window: int, end_id: int =
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
         for batch in batches:
-            row, start, length, crc, total = [], [], [], [], []
-            for i, text in enumerate(batch.column(1)):
-                ids = np.append(encode(text.as_py()), end_id).astype("<u4")
-                for at in range(0, len(ids), window):
-                    piece = ids[at : at + window]
-                    row.append(i)
-                    start.append(at)
-                    length.append(len(piece))
-                    crc.append(zlib.crc32(piece.tobytes()))
-                    total.append(len(ids))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row, pa.int64())), *(pa.array(x, pa.int64()) for x in (start, length, crc, total))],
-                names=["doc_id", "start", "length", "ids_crc32", "doc_tokens"],
-            )
-
-    return docs.select(id_col, text_col).mapInArrow(cut, f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long")
+            texts = batch.column(1).to_pylist()
+            for a, b in slices(texts):
+                ids = [np.append(encode(text), end_id).astype(np.int32) for text in texts[a:b]]
+                total = np.array([len(x) for x in ids], np.int64)
+                row = np.repeat(np.arange(b - a), -(-total // window))
+                start = np.concatenate([np.arange(0, n, window) for n in total])
+                length = np.minimum(total[row] - start, window)
+                ends = np.cumsum([0, *length]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0)[a:b].take(pa.array(row)), pa.array(start), pa.array(length), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids))), pa.array(total[row])],
+                    names=["doc_id", "start", "length", "ids", "doc_tokens"],
+                )
+
+    return docs.select(id_col, text_col).mapInArrow(cut, f"doc_id {kind}, start long, length long, ids array<int>, doc_tokens long")
 
 
 class OpenWindows:
@@ -103,23 +100,25 @@ def best_fit(lengths: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
 def pack(docs: DataFrame, tokenizer: str, window: int = 1024, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Place every piece of every document in a sequence of at most ``window`` ids.
 
-    One row per piece: the columns of ``document_pieces`` with ``sequence_id`` and the
-    piece's ``offset`` in it. Pieces are dealt by a hash to groups of about
-    PIECES_PER_GROUP, each packed by one task, so no task grows with the input.
+    One row per piece: the columns of ``document_pieces``, its token ids among them, with
+    ``sequence_id`` and the piece's ``offset`` in it. Pieces are dealt by a hash to groups of
+    at most about PIECES_PER_GROUP, each packed by one task, so no task grows with the input.
     Rows with equal or null ids are separate documents; an empty table packs to nothing.
     """
-    checkpoint_root(docs.sparkSession)
-    pieces = document_pieces(docs, tokenizer, window, end_id, id_col, text_col).checkpoint()
-    groups = max(1, math.ceil(pieces.count() / PIECES_PER_GROUP))
+    # A text has no more ids than bytes, which bounds its pieces before it is encoded.
+    most = F.floor(F.coalesce(F.octet_length(text_col), F.lit(0)) / window) + 1
+    groups = max(1, math.ceil((docs.agg(F.sum(most)).first()[0] or 0) / PIECES_PER_GROUP))
 
     def place(key: tuple, part: pa.Table) -> pa.Table:
-        part = part.drop_columns("pack_group").sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending"), ("ids_crc32", "ascending")])
+        part = part.sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending"), ("hash", "ascending")]).drop_columns(["pack_group", "hash"])
         number, offset = best_fit(part["length"].to_numpy(), window)
         return part.append_column("sequence_id", pa.array(number * groups + key[0].as_py())).append_column("offset", pa.array(offset))
 
+    pieces = document_pieces(docs, tokenizer, window, end_id, id_col, text_col)
     kind = pieces.schema["doc_id"].dataType.simpleString()
     return (
-        pieces.withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups)))
+        pieces.withColumn("hash", F.xxhash64("doc_id", "start", "ids"))
+        .withColumn("pack_group", F.pmod("hash", F.lit(groups)))
         .groupBy("pack_group")
-        .applyInArrow(place, f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
+        .applyInArrow(place, f"doc_id {kind}, start long, length long, ids array<int>, doc_tokens long, sequence_id long, offset long")
     )

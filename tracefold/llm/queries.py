@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+import zlib
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +31,12 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+@F.pandas_udf("long")
+def ids_crc32(ids: pd.Series) -> pd.Series:
+    """CRC-32 of token ids as little-endian numbers of four bytes."""
+    return ids.map(lambda x: zlib.crc32(np.asarray(x, "<u4").tobytes()))
+
+
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents linked by a shingle similarity of 0.75 or more."""
     return similar_groups(documents(spark, base_dir), percent=75, width=5)
@@ -57,8 +66,9 @@ def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All documents packed into training sequences of at most 1024 tokens."""
-    return pack(documents(spark, base_dir), tokenizer_file(), window=1024)
+    """All documents packed into training sequences of at most 1024 tokens, the ids of each piece as a checksum."""
+    packed = pack(documents(spark, base_dir), tokenizer_file(), window=1024)
+    return packed.select("doc_id", "start", "length", ids_crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
