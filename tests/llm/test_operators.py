@@ -110,7 +110,10 @@ def test_best_fit_takes_the_tightest_window():
 
 
 def test_shards_are_even_and_slots_gapless(docs, nothing):
-    rows = shard_documents(docs.union(docs).union(docs), shards=3).collect()
+    sharded = shard_documents(docs.union(docs).union(docs), shards=3)
+    assert sharded.columns == [*docs.columns, "shard", "slot"]
+    assert sharded.select(docs.columns).exceptAll(docs.union(docs).union(docs)).isEmpty()
+    rows = [r.asDict() | {"size": len((r["text"] or "").encode()) + 1} for r in sharded.collect()]
     sizes = [sum(r["size"] for r in rows if r["shard"] == s) for s in range(3)]
     assert len(rows) == 3 * docs.count() and max(sizes) - min(sizes) <= 2 * max(r["size"] for r in rows)
     for s in range(3):

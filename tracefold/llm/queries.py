@@ -45,7 +45,9 @@ def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's place in eight shards of nearly equal bytes."""
     placed = shard_documents(documents(spark, base_dir), shards=8)
-    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    text = F.coalesce("text", F.lit(""))
+    size = F.octet_length(text).cast("long") + 1
+    return placed.select("doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:

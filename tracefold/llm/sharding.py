@@ -3,7 +3,8 @@
 Documents are ordered by a hash of their text, so equal texts stand together.
 A size-weighted sample of the hashes gives the boundaries of many small ranges; a
 hash that takes several ranges by itself gets a range of its own, which is subdivided
-row by row. The exact sizes of the ranges then place every row in a shard.
+row by row. The exact sizes of the ranges then place every row in a shard. The whole
+rows move once, partitioned by range, so that each partition holds neighbouring shards' rows.
 """
 
 from __future__ import annotations
@@ -11,29 +12,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracefold.session import checkpoint_root
+from tracefold.session import scratch_dir
 
 COARSE = 32  # boundaries are searched in two steps of about this many comparisons
 
 
-def shard_documents(docs: DataFrame, shards: int = 8, ranges: int = COARSE * COARSE, samples: int = 1 << 14, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = 8, ranges: int = COARSE * COARSE, samples: int = 1 << 14, text_col: str = "text") -> DataFrame:
     """Give every row a shard, so that the shards' total sizes are nearly equal.
 
     A row's size is the UTF-8 bytes of its text plus 1; a null text has no bytes.
-    Returns ``doc_id, size, text_crc32, shard, slot`` with one row per input row;
-    slots count from 0 in each shard without gaps. Equal texts share a shard unless
-    they alone outweigh a range (about 1/``ranges`` of the total). About ``samples``
-    hashes are drawn at most. An empty table gives an empty result.
+    Returns the input rows with all their columns, and ``shard`` and ``slot``; slots count
+    from 0 in each shard without gaps. Equal texts share a shard unless they alone outweigh
+    a range (about 1/``ranges`` of the total). About ``samples`` hashes are drawn at most.
+    An empty table gives an empty result.
     """
-    checkpoint_root(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(
-        F.col(id_col).alias("doc_id"),
+    # A copy of the rows fixes their numbers, however often and in what order they are read.
+    copy = scratch_dir(docs.sparkSession, "shards")
+    docs.select(
+        F.struct("*").alias("record"),
         (F.octet_length(text).cast("long") + 1).alias("size"),
-        F.crc32(text).alias("text_crc32"),
         F.shiftrightunsigned(F.xxhash64(text), 12).alias("key"),  # 52 bits, exact as a double
         F.monotonically_increasing_id().alias("row"),
-    ).checkpoint()
+    ).write.parquet(f"{copy}/rows")
+    rows = docs.sparkSession.read.parquet(f"{copy}/rows")
     total = rows.agg(F.sum("size")).first()[0] or 0
 
     # Size-weighted sample: a row is drawn with a chance in proportion to its size.
@@ -60,20 +62,23 @@ def shard_documents(docs: DataFrame, shards: int = 8, ranges: int = COARSE * COA
         ranged.join(F.broadcast(sizes), "range", "left")  # at most one row per boundary
         .withColumn("part", F.when(F.col("heavy"), F.pmod(F.xxhash64("row"), split)).otherwise(0))
         .withColumn("order", F.when(F.col("heavy"), F.col("row")).otherwise(F.col("key")))
-        .select("doc_id", "size", "text_crc32", "row", "range", "part", "order")
+        .select("record", "size", "row", "range", "part", "order")
     )
 
     before = Window.orderBy("range", "part").rowsBetween(Window.unboundedPreceding, -1)  # over the few ranges only
     offsets = ranged.groupBy("range", "part").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).select(
         "range", "part", F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("bytes_before"), F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("rows_before")
     )
-    within = Window.partitionBy("range", "part").orderBy("order")
-    start = F.col("bytes_before") + F.coalesce(F.sum("size").over(within.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    placed = (
-        ranged.join(F.broadcast(offsets), ["range", "part"])  # at most three rows per boundary
-        .withColumn("shard", F.least(F.lit(shards - 1), F.floor(start * shards / F.lit(max(total, 1)))).cast("int"))
-        .withColumn("index", F.col("rows_before") + F.row_number().over(Window.partitionBy("range", "part").orderBy("order", "row")) - 1)
-        .select("doc_id", "size", "text_crc32", "shard", "index")
-    )
-    first = placed.groupBy("shard").agg(F.min("index").alias("first"))
-    return placed.join(F.broadcast(first), "shard").select("doc_id", "size", "text_crc32", "shard", (F.col("index") - F.col("first")).alias("slot"))
+    by_range = Window.partitionBy("range", "part")
+    start = F.col("bytes_before") + F.coalesce(F.sum("size").over(by_range.orderBy("order").rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    def placed(part: DataFrame) -> DataFrame:
+        return (
+            part.join(F.broadcast(offsets), ["range", "part"])  # at most three rows per boundary
+            .withColumn("index", F.col("rows_before") + F.row_number().over(by_range.orderBy("order", "row")) - 1)
+            .withColumn("shard", F.least(F.lit(shards - 1), F.floor(start * shards / F.lit(max(total, 1)))).cast("int"))
+        )
+
+    first = placed(ranged.drop("record")).groupBy("shard").agg(F.min("index").alias("first"))
+    whole = placed(ranged.repartitionByRange("range", "part")).join(F.broadcast(first), "shard")
+    return whole.select("record.*", "shard", (F.col("index") - F.col("first")).alias("slot"))
