@@ -13,6 +13,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tracefold.llm.byte_model import score_texts
@@ -74,6 +75,13 @@ def test_similar_groups_match_all_pairs(docs):
     assert sorted(r["doc_id"] for r in kept.where("doc_id is not null").collect()) == sorted({*group.values()})
 
 
+def test_one_text_of_each_group_stays_though_ids_repeat(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(5, a), (5, b), (3, b), (7, a), (7, a), (None, c), (None, c), (8, None), (8, None)]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, kept)) == sorted(str(Row(doc_id=i, text=t)) for i, t in [(5, a), (3, b), (None, c), (8, None), (8, None)])
+
+
 def test_tokens_and_packing_match_the_library(docs, nothing, tokenizer):
     from tokenizers import Tokenizer
 

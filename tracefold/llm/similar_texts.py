@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -83,17 +83,17 @@ def segment_index(sets: Sets, percent: int) -> Index:
 
 
 def profiles(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
-    """``doc_id, n_shingles, key``: texts with equal shingle sets have equal keys."""
+    """``doc_id, text_hash, n_shingles, key``: texts with equal shingle sets have equal keys."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for a, b in slices(texts):
                 sets = shingle_sets(texts[a:b], width)
-                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], pa.array(sets.sizes), pa.array(sets.keys().view(np.int64))], names=["doc_id", "n_shingles", "key"])
+                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], batch.column(2)[a:b], pa.array(sets.sizes), pa.array(sets.keys().view(np.int64))], names=["doc_id", "text_hash", "n_shingles", "key"])
 
     kind = docs.select(id_col).schema[0].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(describe, f"doc_id {kind}, n_shingles long, key long")
+    return docs.select(id_col, text_col, F.xxhash64(text_col)).mapInArrow(describe, f"doc_id {kind}, text_hash long, n_shingles long, key long")
 
 
 BLOCK = "span long, aside long, low binary, member binary, frequent binary, key binary, spare binary"
@@ -239,6 +239,15 @@ def linked_keys(docs: DataFrame, text_col: str, width: int, percent: int, total_
         number += 1
 
 
+def rooted_texts(docs: DataFrame, percent: int, width: int, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """The profiles of all rows, and ``key, first, root``: each text key's smallest id and its group."""
+    checkpoint_root(docs.sparkSession)
+    rows = profiles(docs, id_col, text_col, width).checkpoint()
+    texts = rows.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("n")).checkpoint()
+    roots = linked_keys(docs, text_col, width, percent, texts.agg(F.sum("n")).first()[0] or 0)
+    return rows, texts.join(roots, texts["key"] == roots["node"], "left").select("key", "first", F.coalesce("root", "key").alias("root"))
+
+
 def similar_groups(docs: DataFrame, percent: int = 75, width: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents that are linked by similar shingle sets, directly or through others.
 
@@ -246,28 +255,33 @@ def similar_groups(docs: DataFrame, percent: int = 75, width: int = 5, id_col: s
     least ``percent`` / 100. Returns ``doc_id, n_shingles, component_id`` per input row, the last
     being the smallest id in its group. A null text or one without words is linked with nothing.
     """
-    checkpoint_root(docs.sparkSession)
-    rows = profiles(docs, id_col, text_col, width).checkpoint()
-    texts = rows.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("n")).checkpoint()
-    roots = linked_keys(docs, text_col, width, percent, texts.agg(F.sum("n")).first()[0] or 0)
-    grouped = texts.join(roots, texts["key"] == roots["node"], "left").select("key", "first", F.coalesce("root", "key").alias("root"))
+    rows, grouped = rooted_texts(docs, percent, width, id_col, text_col)
     smallest = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
     named = grouped.join(smallest, "root").select("key", "component_id")
     named = rows.join(named, "key", "left")
     return named.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
-def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, percent: int = 75, width: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs``, with all their columns, less all but one of each group of similar texts.
 
-    The document with the smallest id stays. Rows that repeat an id stay only once, if
-    their text is the group's; rows with a null id all stay.
+    The row with the smallest id stays; a null id comes last. Rows are told apart by id and text,
+    so ids may repeat. Texts without words are in no group, and all stay.
     """
-    groups = similar_groups(docs, id_col=id_col, **options).checkpoint()
-    ids = groups.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("times"), F.min("component_id").alias("component_id"))
-    dropped = ids.where((F.col("doc_id") != F.col("component_id")) | (F.col("times") > 1)).select("doc_id", F.expr("doc_id = component_id").alias("once")).checkpoint()
-    kept = docs.join(broadcast_if_small(dropped), docs[id_col] == dropped["doc_id"], "left_anti")
-    once = dropped.where("once").select(F.col("doc_id").alias("repeated_id"))
+    rows, grouped = rooted_texts(docs, percent, width, id_col, text_col)
+    # Rows by id and text; the smallest of each text, then of each group.
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    named = rows.where("n_shingles > 0").groupBy("key", "doc_id", "text_hash").agg(F.count("*").alias("times")).withColumn("row", row)
+    best = named.groupBy("key").agg(F.min("row").alias("row")).join(grouped, "key").groupBy("root").agg(F.min("row").alias("best"))
+    best = best.select("best.doc_id", "best.text_hash", F.lit(True).alias("stays"))
+    same = named["doc_id"].eqNullSafe(best["doc_id"]) & (named["text_hash"] == best["text_hash"])
+    dropped = named.join(best, same, "left").where("stays is null or times > 1").select(named["doc_id"], named["text_hash"], F.col("stays").isNotNull().alias("once")).checkpoint()
+
+    def found(some: DataFrame) -> Column:
+        return docs[id_col].eqNullSafe(some["doc_id"]) & (F.xxhash64(docs[text_col]) == some["text_hash"])
+
+    kept = docs.join(broadcast_if_small(dropped), found(dropped), "left_anti")
+    once = dropped.where("once").select("doc_id", "text_hash")
     if once.isEmpty():
         return kept
-    return kept.union(docs.join(F.broadcast(once) if once.count() <= 500_000 else once, docs[id_col] == once["repeated_id"], "left_semi").dropDuplicates([id_col]))
+    return kept.union(docs.join(broadcast_if_small(once), found(once), "left_semi").dropDuplicates([id_col, text_col]))
