@@ -143,6 +143,18 @@ def test_quality_statistics_and_common_lines(spark, nothing):
     assert quality_rules(nothing).count() == 0
 
 
+def test_common_lines_leave_kept_texts_in_sources_of_any_size(spark):
+    letters = str.maketrans("0123456789", "abcdefghij")  # lines that differ only in digits are equal
+    own = lambda i: " ".join(f"{i}x{j}" for j in range(60)).translate(letters)
+    banner = lambda i: f"\n Subscribe to our  letter {10 + i}"
+    texts = [f"{own(i)}\n{banner(i)}\n{own(5000 + i)}" if i < 30 else own(i) for i in range(4000)]
+    df = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    kept = {r["doc_id"]: r["text"] for r in keep_good_documents(df).collect()}
+    changed = [i for i in kept if kept[i] != texts[i]]
+    assert len(kept) == 4000 and len(changed) == 29  # one text keeps the line
+    assert all(kept[i] == texts[i].replace(banner(i), "") for i in changed)
+
+
 def test_mix_keeps_every_document_and_limits_repeats(docs, nothing):
     counts = mix_sources(docs, max_repeats=2.0).groupBy("text", "doc_id").count().collect()
     assert len(counts) == docs.count() and max(r["count"] for r in counts) <= 2
