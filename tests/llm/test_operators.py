@@ -20,7 +20,7 @@ from tracefold.llm.byte_model import score_texts
 from tracefold.llm.licenses import license_scan
 from tracefold.llm.mixing import mix_sources
 from tracefold.llm.packing import best_fit, pack
-from tracefold.llm.private_data import mask_private_data, private_spans
+from tracefold.llm.private_data import mask_private_data, private_spans, proposed_spans
 from tracefold.llm.quality import keep_good_documents, quality_rules
 from tracefold.llm.sharding import shard_documents
 from tracefold.llm.similar_texts import keep_one_of_each, similar_groups
@@ -171,6 +171,12 @@ def test_private_data_is_found_and_masked(spark, nothing):
     assert private_spans(nothing).count() == 0
 
 
+def test_secrets_of_letters_are_proposed_without_digits_around():
+    text = "the password=correcthorsebattery is made up for this test"
+    assert [text[s:e] for s, e, *_ in proposed_spans(text, [])] == ["correcthorsebattery"]
+    assert proposed_spans("no sign and no number here", []) == []
+
+
 def test_license_labels(spark):
     texts = ["Under the MIT License, under the MIT license", "GNU GPL v3; all rights reserved", None, "mit und ohne"]
     rows = license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()

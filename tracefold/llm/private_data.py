@@ -33,6 +33,7 @@ PROPOSALS = {
     "national_id": re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"),
 }
 KINDS = [*BASE_KINDS, *PROPOSALS]
+SECRET_SIGNS = ("=", ":\x20", "AKIA", "ghp_", "gho_", "ghu_", "ghs_", "ghr_")  # each secret needs one of them
 # Words that announce each kind of span, and beginnings that are typical of it.
 CONTEXT = {
     "secret": "password passwd pwd secret token key apikey api_key credential auth",
@@ -87,10 +88,12 @@ def votes(text: str, start: int, end: int, kind: str) -> str:
 
 def proposed_spans(text: str, taken: list[tuple[int, int, str]]) -> list[tuple[int, int, str, str]]:
     """Start, end, kind and votes of the looser patterns' spans that touch no fixed-format span."""
-    if not any("0" <= c <= "9" for c in set(text)):
-        return []
+    has_digit = any("0" <= c <= "9" for c in set(text))
     out = []
     for kind, pattern in PROPOSALS.items():
+        # Secrets may be letters only, but follow a sign or have a fixed beginning; the others need digits.
+        if not (any(s in text for s in SECRET_SIGNS) if kind == "secret" else has_digit):
+            continue
         for m in pattern.finditer(text):
             if not any(s < m.end() and m.start() < e for s, e, *_ in [*taken, *out]):
                 out.append((*m.span(), kind, f"{kind}{votes(text, *m.span(), kind)}"))
