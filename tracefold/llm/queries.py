@@ -31,7 +31,6 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-@F.pandas_udf("long")
 def ids_crc32(ids: pd.Series) -> pd.Series:
     """CRC-32 of token ids as little-endian numbers of four bytes."""
     return ids.map(lambda x: zlib.crc32(np.asarray(x, "<u4").tobytes()))
@@ -70,7 +69,8 @@ def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents packed into training sequences of at most 1024 tokens, the ids of each piece as a checksum."""
     packed = pack(documents(spark, base_dir), tokenizer_file(), window=1024)
-    return packed.select("doc_id", "start", "length", ids_crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    checksum = F.pandas_udf(ids_crc32, "long")
+    return packed.select("doc_id", "start", "length", checksum("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
