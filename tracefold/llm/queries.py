@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracefold.llm.byte_model import score_texts
+from tracefold.llm.collocations import collocations
 from tracefold.llm.licenses import license_scan
 from tracefold.llm.mixing import mix_sources
 from tracefold.llm.packing import pack
@@ -18,8 +19,13 @@ from tracefold.llm.private_data import private_spans
 from tracefold.llm.quality import quality_rules
 from tracefold.llm.sharding import shard_documents
 from tracefold.llm.similar_texts import similar_groups
+from tracefold.llm.spelling import spelling_variants
 from tracefold.llm.token_counts import token_counts
 from tracefold.llm.top_products import top_products
+from tracefold.llm.url_filter import judge_urls
+
+# Which pages to take, by host and start of the path.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -92,3 +98,18 @@ def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
     """License notices found in every document."""
     return license_scan(documents(spark, base_dir))
+
+
+def spelling_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of all documents, a few of them damaged on purpose, with the common word that each is a variant of."""
+    return spelling_variants(documents(spark, base_dir), drop_every=31)
+
+
+def language_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together more often than by chance."""
+    return collocations(documents(spark, base_dir), top=2000)
+
+
+def judged_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which pages to take by their URLs: by rule, or else by what the rules accept and reject."""
+    return judge_urls(spark.read.parquet(f"{base_dir}/pages.parquet"), URL_RULES)
