@@ -25,6 +25,7 @@ from tracefold.session import checkpoint_root
 FILTER_BITS = 1 << 27  # 16 MB, whatever the size of the collection
 GAPS, PIECE_ENDS = b"\t ", b".,;:!?\n\x0b\x0c\r"
 SALTS = 64
+BATCH_CHARS = 1 << 22  # text that a task handles at once
 IS_GAP, IS_END = (np.isin(np.arange(256), list(chars)) for chars in (GAPS + PIECE_ENDS, PIECE_ENDS))
 
 
@@ -69,7 +70,7 @@ def frequent_hashes(texts: DataFrame, length: int, least: int, words_filter: np.
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs, all_texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for a, b in slices(all_texts, 1 << 24):
+            for a, b in slices(all_texts, BATCH_CHARS):
                 words = Words(all_texts[a:b], langs[a:b])
                 first, hashes = words.phrases(length)
                 if shared.value is not None:
@@ -90,7 +91,7 @@ def frequent_hashes(texts: DataFrame, length: int, least: int, words_filter: np.
 def phrase_counts(texts: DataFrame, longest: int, least: int) -> DataFrame:
     """``lang, size, phrase, f`` of all words, and of all phrases of up to ``longest`` words that occur ``least`` times or more.
 
-    Words below that stand together in one row per language with a null phrase. Inside about 16 MB of text, equal phrases are
+    Words below that stand together in one row per language with a null phrase. Inside BATCH_CHARS of text, equal phrases are
     told by 64-bit hashes.
     """
     words_filter = frequent_hashes(texts, 1, least, None)
@@ -99,7 +100,7 @@ def phrase_counts(texts: DataFrame, longest: int, least: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs, all_texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for a, b in slices(all_texts, 1 << 24):
+            for a, b in slices(all_texts, BATCH_CHARS):
                 words = Words(all_texts[a:b], langs[a:b])
                 known = passes(shared.value[0], words.hashes)
                 rare = np.bincount(words.lang[~known], minlength=len(words.names))
