@@ -251,26 +251,6 @@ def test_record_lines_job_writes_the_batch_lines(spark):
     assert sorted(raw.split(b"\n")) == sorted(want.split(b"\n"))
 
 
-def test_alerts_in_append_mode_once_windows_close(spark):
-    import datetime as dt
-    from tracefold.plans.stores import _marked_rows
-    from tracefold.sources.schemas import MESSAGE_SCHEMA
-    source, run = _split_source(spark, "alerts", parts=2)
-    # A made-up record two days after the data, only there to move the
-    # watermark past every real window.
-    last = tables.read_table(spark, table_dir(FOLDER), "span_messages").agg(F.max("arrival_ts")).first()[0]
-    flush = spark.createDataFrame(
-        [("flush-0", "t", 0, 0, None, "[]", last + dt.timedelta(days=2))], MESSAGE_SCHEMA)
-    flush.coalesce(1).write.mode("append").parquet(source.path)
-    st = StreamSettings(checkpoint_location=f"{run}/ck", available_now=True, max_per_trigger=1, app_name="alert-test")
-    jobs.windowed_count_job(spark, source, f"{run}/alerts", st, _marked_rows, "serverCenter",
-                            dt.timedelta(minutes=5), "status", "worst_status", "error_spans", output_mode="append")
-    got = jobs.windowed_counts(spark, f"{run}/alerts", ["window_start", "serverCenter"]).where("error_spans >= 5")
-    want = stores.error_alerts_stream(spark, table_dir(FOLDER))
-    cols = ["window_start", "serverCenter", "error_spans"]
-    assert _rows(got, cols) == _rows(want, cols)
-
-
 def test_critical_paths_follow_the_last_ending_child(spark):
     nodes = G.span_nodes(tables.messages(spark, table_dir(FOLDER)))
     rows = {(r.traceId, r.id): r for r in nodes.collect()}

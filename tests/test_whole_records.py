@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tracefold.functions import json as J
 from tracefold.operators.records import json_object_records, unwrap_messages
+from tracefold.operators.spans import span_tags
 from tracefold.operators.store import detail_audit
 from tracefold.sources.sinks import DetailStore
 
@@ -45,7 +46,7 @@ def _ordered(df, offset):
 
 def test_restarted_store_keeps_streamed_rows_and_repeated_stored_rows(spark):
     seed = _details(spark, [("d", "a", None, None, "1"), ("d", "a", None, None, "2"), ("d", "b", None, None, "3"), ("d", "b", None, None, "4"), ("d", None, None, None, "5")])
-    store = DetailStore(spark, tempfile.mkdtemp() + "/store", buckets=1)
+    store = DetailStore(spark, tempfile.mkdtemp() + "/store")
     store.seed(seed)
     store.apply(_ordered(_details(spark, [("d", "a", None, None, "new"), ("d", None, None, None, "6")]), 1), 0)
     store.seed(seed)
@@ -58,3 +59,20 @@ def test_audit_has_one_row_per_new_row(spark):
     new = _details(spark, [("d", "a", None, None, "1"), ("d", "b", None, None, '{"x":1}'), ("d", None, None, None, "3")])
     got = {(r["id"], r["action"], r["changed"]) for r in detail_audit(stored, new).collect()}
     assert got == {("a", "replace", True), ("b", "replace", False), (None, "insert", None)}
+
+
+def test_tags_keep_the_text_of_numbers(spark):
+    # Made up for the test: numbers in every form, also inside strings, beside escapes and in an envelope.
+    values = {"1.50": "1.50", "1e3": "1e3", "-0.0": "-0.0", '"7.0, \\"8.0\\": 9.0"': '7.0, "8.0": 9.0', '"C:\\\\"': "C:\\", "true": "true", "null": None, "12345678901234567890.10": "12345678901234567890.10"}
+    tags = ",".join(f'{{"key": {i}.0, "value": {v}, "endpoint": {{"serviceName": "s-1.0", "port": 80}}}}' for i, v in enumerate(values))
+    array = f'[{{"id": "1", "duration": 2.50, "binaryAnnotations": [{tags}]}}]'
+    rows = span_tags(_records(spark, [array, f'{{"offset": 1.0, "message": {array}}}'])).collect()
+    got = {(r["msg_id"], r["tag_pos"]): (r["key"], r["value"], r["service"]) for r in rows}
+    assert got == {(m, i): (f"{i}.0", v, "s-1.0") for m in "01" for i, v in enumerate(values.values())}
+
+
+def test_long_texts_with_many_escapes_keep_their_tags(spark):
+    statement = '\\"x\\" = 1.0 and ' * 20_000
+    array = f'[{{"id": "1", "binaryAnnotations": [{{"key": "db.statement", "value": "{statement}"}}, {{"key": "n", "value": 1.0}}]}}]'
+    rows = span_tags(_records(spark, [array])).orderBy("tag_pos").collect()
+    assert [r["value"] for r in rows] == [statement.replace("\\", ""), "1.0"]

@@ -22,6 +22,9 @@ JSON_WS = " \t\r\n"
 # Digits with an optional sign and nothing else (``\z``: no trailing newline).
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+NUMBER = rf'\G([^"0-9-]*+(?:{_STRING}[^"0-9-]*+)*+)(-?[0-9][0-9.eE+-]*+)'
+
 
 def vget(v: Column, path: str, type_: str = "variant") -> Column:
     """``try_variant_get`` with a literal path: null when absent or not castable."""
@@ -65,6 +68,14 @@ def whole_document(sealed: Column, text: Column) -> Column:
     return F.when((F.size(sealed) == 2) & (vtext(F.get(sealed, F.lit(1))) == F.sha2(text, 256)), F.get(sealed, F.lit(0)))
 
 
+def quoted_numbers(text: Column) -> Column:
+    """The same JSON with every number as a string of its own text, such as 1.50 or 1e3, which parsing would change.
+
+    Each match goes on where the last one ended and passes over whole strings, so digits inside them stay.
+    """
+    return F.regexp_replace(text, NUMBER, '$1"$2"')
+
+
 def as_object(v: Column, fields: dict[str, str]) -> Column:
     """The object's chosen fields as a struct of the given types; null when the
     value is not a JSON object. Absent fields are null, extra fields ignored."""

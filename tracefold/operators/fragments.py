@@ -50,15 +50,11 @@ def entries_to_map(entries: Column) -> Column:
     ))
 
 
-def fragment_rows(messages: DataFrame, *record_cols: str) -> DataFrame:
-    """Fragments of valid records, copies included, plus the requested record
-    columns. ``services`` holds the per-service figures as sorted entries."""
-    df = screened_records(messages).where(F.col("reject_reason").isNull())
+def fragment_fields() -> list[Column]:
+    """The figures of a parsed record's fragment."""
     spans = F.col("spans")
     first = F.get(spans, 0)
-    return df.select(
-        "msg_id",
-        *record_cols,
+    return [
         first["traceId"].alias("traceId"),
         first["timestamp"].alias("timestamp"),
         F.greatest(F.lit(0).cast("bigint"), F.array_max(F.transform(spans, lambda s: s["duration"]))).alias("maxDuration"),
@@ -66,6 +62,22 @@ def fragment_rows(messages: DataFrame, *record_cols: str) -> DataFrame:
         _sorted_ids(spans, "user_ids").alias("userIds"),
         _sorted_ids(spans, "order_ids").alias("orderIds"),
         service_entries(spans).alias("services"),
+    ]
+
+
+def fragment_rows(messages: DataFrame, *record_cols: str) -> DataFrame:
+    """Fragments of valid records, copies included, plus the requested record
+    columns. ``services`` holds the per-service figures as sorted entries."""
+    df = screened_records(messages).where(F.col("reject_reason").isNull())
+    return df.select("msg_id", *record_cols, *fragment_fields())
+
+
+def screened_fragments(messages: DataFrame) -> DataFrame:
+    """Every record, copies included, with either its ``fragment`` or a ``reject_reason`` and the original ``value``."""
+    accepted = F.col("reject_reason").isNull()
+    return screened_records(messages).select(
+        "msg_id", "kafka_partition", "kafka_offset", F.when(~accepted, F.col("value")).alias("value"), "arrival_ts", "reject_reason",
+        F.when(accepted, F.struct(*fragment_fields())).alias("fragment"),
     )
 
 

@@ -10,7 +10,7 @@ not the record text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracefold.functions import json as J
@@ -71,6 +71,12 @@ def parsed_records(messages: DataFrame) -> DataFrame:
     )
 
 
+def span_elements(text: Column) -> Column:
+    """The span array of an accepted value, bare or in an envelope, as ``array<variant>``."""
+    doc = F.try_parse_json(text)
+    return F.coalesce(J.as_array(doc), J.as_array(J.vget(doc, "$.message")))
+
+
 def _sql_ws() -> str:
     return J.JSON_WS.replace("\t", "\\t").replace("\r", "\\r").replace("\n", "\\n")
 
@@ -119,14 +125,6 @@ def screen_messages(messages: DataFrame) -> DataFrame:
     return one_per_record(screened_records(messages).select("msg_id", "reject_reason"))
 
 
-def message_quarantine(messages: DataFrame) -> DataFrame:
-    """Records that yield no fragment, with their reason and original text."""
-    df = screened_records(messages).where(F.col("reject_reason").isNotNull())
-    return one_per_record(
-        df.select("msg_id", "kafka_partition", "kafka_offset", "value", "arrival_ts", "reject_reason")
-    )
-
-
 def json_object_records(messages: DataFrame) -> DataFrame:
     """Records whose value, surrounding white space ignored, is a JSON object,
     whatever it holds. A byte-order mark is not white space."""

@@ -26,7 +26,7 @@ GAP = dt.timedelta(minutes=20)
 def trace_sessions(messages: DataFrame, gap: dt.timedelta = GAP) -> DataFrame:
     gap_us = int(gap.total_seconds() * 1_000_000)
     frags = FR.fragments(messages, "arrival_ts").withColumn(
-        "bucket", TM._floor_div(F.unix_micros("arrival_ts"), gap_us)
+        "bucket", TM.floor_div(F.unix_micros("arrival_ts"), gap_us)
     )
     buckets = frags.groupBy("traceId", "bucket").agg(
         F.min("arrival_ts").alias("first_arrival"), F.max("arrival_ts").alias("last_arrival")

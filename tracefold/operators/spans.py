@@ -7,11 +7,12 @@ narrow rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracefold.functions import json as J
 from tracefold.functions import time as TM
-from tracefold.operators.records import one_per_record, parsed_records
+from tracefold.operators.records import materialize, one_per_record, parsed_records, span_elements
 
 DEFAULT_DAY_PREFIX = "span-detail"
 
@@ -37,14 +38,22 @@ def parse_spans(messages: DataFrame) -> DataFrame:
 
 def span_tags(messages: DataFrame) -> DataFrame:
     """Every tag of every object span, in order, with its own endpoint's service.
-    A tag that is not an object keeps a row of nulls."""
-    spans = span_rows(messages).where(F.col("is_object") & F.col("tags").isNotNull())
-    df = spans.select("msg_id", "pos", F.posexplode("tags").alias("tag_pos", "tag"))
+    A tag that is not an object keeps a row of nulls. Numbers keep their JSON text."""
+    records = materialize(_accepted(messages), ["msg_id", "spans"], quoted=span_elements(J.quoted_numbers(F.col("value"))))
+    spans = records.select("msg_id", F.posexplode("spans").alias("pos", "span"), "quoted").where("span.is_object and span.tags is not null")
+    raw = J.as_array(J.vget(F.get("quoted", F.col("pos")), "$.binaryAnnotations"))
+    df = materialize(spans, ["msg_id", "pos", "span"], raw=raw).select("msg_id", "pos", F.posexplode("span.tags").alias("tag_pos", "tag"), "raw")
+
+    def text(parsed: str, path: str) -> Column:
+        # Only a text or a number is a string there; other values keep their usual text.
+        quoted = J.vget(F.get("raw", F.col("tag_pos")), path)
+        return F.when(F.schema_of_variant(quoted) == "STRING", J.vtext(quoted)).otherwise(F.col(parsed))
+
     return one_per_record(df.select(
         "msg_id", "pos", "tag_pos",
-        F.col("tag.key").alias("key"),
-        F.col("tag.value").alias("value"),
-        F.col("tag.service").alias("service"),
+        text("tag.key", "$.key").alias("key"),
+        text("tag.value", "$.value").alias("value"),
+        text("tag.service", "$.endpoint.serviceName").alias("service"),
     ))
 
 

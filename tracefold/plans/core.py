@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tracefold.operators import causes as CS
 from tracefold.operators import commits as CM
 from tracefold.operators import fragments as FR
 from tracefold.operators import merge as MG
@@ -46,11 +47,6 @@ def record_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.record_lines(_messages(spark, base_dir))
 
 
-def message_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Records that yield no fragment, with reason, position and original text, for a quarantine table."""
-    return R.message_quarantine(_messages(spark, base_dir))
-
-
 # Spans ---------------------------------------------------------------------
 
 def parse_spans(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -202,6 +198,16 @@ def busiest_traces(spark: SparkSession, base_dir: str) -> DataFrame:
     return RP.busiest_traces(_messages(spark, base_dir))
 
 
+def service_self_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per service: the time its spans spend themselves rather than in the calls inside them."""
+    return CS.service_self_time(_messages(spark, base_dir))
+
+
+def failure_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per endpoint where failures begin: how many traces, users and orders they hit."""
+    return CS.failure_impact(_messages(spark, base_dir))
+
+
 def url_parts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every distinct request URL split into base, query string and fragment label."""
     return RP.url_parts(_messages(spark, base_dir))
@@ -281,11 +287,6 @@ def sample_traces(spark: SparkSession, base_dir: str) -> DataFrame:
     return WN.sample_traces(_messages(spark, base_dir))
 
 
-def sliding_traces(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Trace summaries of every 20-minute window sliding by 10 seconds."""
-    return WN.sliding_traces(_messages(spark, base_dir))
-
-
 def endpoint_latency_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per host and path: approximate median, 95th and 99th percentile span duration."""
     return RP.endpoint_latency_quantiles(_messages(spark, base_dir))

@@ -14,23 +14,20 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracefold.operators import commits as CM
 from tracefold.operators import documents as DC
 from tracefold.operators import fragments as FR
 from tracefold.operators import merge as MG
 from tracefold.operators import reports as RP
-from tracefold.operators import spans as SP
 from tracefold.operators import store as ST
+from tracefold.operators import windows as WN
 from tracefold.operators import sessions as SS
-from tracefold.operators.records import one_per_record
 from tracefold.session import configure, scratch_dir
 from tracefold.sources import tables
 from tracefold.sources.sinks import DetailStore, TraceTable
-from tracefold.streaming import jobs
+from tracefold.streaming import completed, jobs, resume, screening
 from tracefold.streaming.source import StreamSettings, table_source
 
-ORDER_SOURCE = ("arrival_ts", "kafka_partition", "kafka_offset")
-
-
 def _settings(spark: SparkSession, name: str) -> tuple[str, StreamSettings]:
     configure(spark)
     run = scratch_dir(spark, name)
@@ -41,7 +38,7 @@ def _settings(spark: SparkSession, name: str) -> tuple[str, StreamSettings]:
 
 
 def _detail_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return one_per_record(SP.detail_rows(tables.messages(spark, base_dir), "UTC", *ORDER_SOURCE))
+    return jobs.detail_rows(tables.messages(spark, base_dir))
 
 
 # Batch stores --------------------------------------------------------------
@@ -103,6 +100,21 @@ def span_detail_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return DetailStore(spark, f"{run}/store").rows()
 
 
+def resume_detail_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Resume the stopped detail consumer: per topic partition, where it started and ended, and what it stored."""
+    run, st = _settings(spark, "resume-detail")
+    st.group_id = "span-detail"
+    store, ledger = DetailStore(spark, f"{run}/store"), resume.OffsetLedger(spark, f"{run}/commits")
+    store.seed(tables.detail_store(spark, base_dir))
+    ledger.seed(tables.commits(spark, base_dir))
+    done = resume.resume_details_job(spark, table_source(base_dir), store, ledger, st)
+    starts = CM.partition_ends(tables.messages(spark, base_dir)).join(resume.starting_offsets(spark, ledger, st), "kafka_partition", "left")
+    none = F.lit(0).cast("long")
+    start = F.coalesce("from_offset", "first_offset")
+    return starts.join(done, "kafka_partition", "left").select(
+        "kafka_partition", start.alias("from_offset"), F.coalesce("next_offset", start).alias("next_offset"), *(F.coalesce(c, none).alias(c) for c in ("records", "spans", "failed_spans")))
+
+
 def trace_state_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the seeded running-summary job as a stream and return the final trace table."""
     run, st = _settings(spark, "trace-state")
@@ -142,40 +154,47 @@ def windowed_vs_alltime(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("traceId", "windowed_spans", "alltime_spans", "windowed_max", "alltime_max")
 
 
+def message_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records that yield no trace fragment, as a screening stream puts them aside, with reason and original text."""
+    run, st = _settings(spark, "quarantine")
+    return screening.screening_job(spark, table_source(base_dir), f"{run}/screened", st).quarantine()
+
+
+def recover_rejected_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records rejected only for their wrapping, mended and merged into the stored traces."""
+    run, st = _settings(spark, "recover")
+    table = TraceTable(spark, f"{run}/traces")
+    table.seed(tables.stored_traces(spark, base_dir))
+    return screening.recover(screening.screening_job(spark, table_source(base_dir), f"{run}/screened", st), table, run)
+
+
+def sliding_traces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trace summaries of every 20-minute window sliding by 10 seconds, each emitted by the stream once complete."""
+    run, st = _settings(spark, "sliding-traces")
+    return completed.window_summaries(completed.sliding_traces_job(spark, table_source(base_dir), f"{run}/windows", st))
+
+
 def _marked_rows(records: DataFrame) -> DataFrame:
     spans = RP.marked_spans(records, "UTC", "arrival_ts").where(F.col("serverCenter").isNotNull())
-    return spans.select("arrival_ts", "serverCenter", "status", F.lit(1).cast("bigint").alias("weight"))
+    return spans.select("arrival_ts", "serverCenter", F.lit(1).cast("bigint").alias("error_spans"), F.col("status").alias("worst_status"))
 
 
 def _service_rows(records: DataFrame) -> DataFrame:
-    spans = FR.fragment_rows(records, "arrival_ts").select("msg_id", "arrival_ts", F.inline("services"))
-    return spans.select("arrival_ts", "service", "subSpanTotal", "subMaxDuration")
+    spans = FR.fragment_rows(records, "arrival_ts").select("arrival_ts", F.inline("services"))
+    return spans.select("arrival_ts", "service", F.col("subSpanTotal").alias("spans"), F.col("subMaxDuration").alias("max_duration"))
 
 
-def error_alerts_stream(spark: SparkSession, base_dir: str, threshold: int = 5) -> DataFrame:
-    """Endpoints with at least ``threshold`` failed calls in a five-minute
-    arrival window, over the whole stream."""
-    run, st = _settings(spark, "error-alerts")
-    jobs.windowed_count_job(
-        spark, table_source(base_dir), f"{run}/alerts", st, _marked_rows, "serverCenter",
-        dt.timedelta(minutes=5), "status", "worst_status", "error_spans",
-    )
-    counts = jobs.windowed_counts(spark, f"{run}/alerts", ["window_start", "serverCenter"])
-    return counts.where(F.col("error_spans") >= threshold).select(
-        "window_start", "serverCenter", "error_spans", F.col("worst_status").cast("int").alias("worst_status"))
+def _window_counts(spark: SparkSession, base_dir: str, name: str, rows_of, columns: list[str], window: dt.timedelta, least: int = 1) -> DataFrame:
+    run, st = _settings(spark, name)
+    table = completed.window_counts_job(spark, table_source(base_dir), f"{run}/windows", st, rows_of, *columns, window, least)
+    return table.latest().select(F.timestamp_micros(F.col("end_us") - WN.micros(window)).alias("window_start"), *columns)
 
 
-def windowed_service_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-minute span counts and longest span per service, by arrival."""
-    run, st = _settings(spark, "service-minutes")
+def error_alerts_stream(spark: SparkSession, base_dir: str, threshold: int = 5) -> DataFrame:
+    """Endpoints with at least ``threshold`` failed calls in a five-minute arrival window, emitted once it is complete."""
+    return _window_counts(spark, base_dir, "error-alerts", _marked_rows, ["serverCenter", "error_spans", "worst_status"], dt.timedelta(minutes=5), threshold)
 
-    def per_service(records: DataFrame) -> DataFrame:
-        rows = _service_rows(records)
-        return rows.select("arrival_ts", "service", F.col("subMaxDuration").alias("mx"),
-                           F.col("subSpanTotal").alias("weight"))
 
-    jobs.windowed_count_job(
-        spark, table_source(base_dir), f"{run}/minutes", st, per_service, "service",
-        dt.timedelta(minutes=1), "mx", "max_duration", "spans",
-    )
-    return jobs.windowed_counts(spark, f"{run}/minutes", ["window_start", "service"])
+def windowed_service_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-minute span counts and longest span per service, by arrival, each minute emitted once complete."""
+    return _window_counts(spark, base_dir, "service-minutes", _service_rows, ["service", "spans", "max_duration"], dt.timedelta(minutes=1))

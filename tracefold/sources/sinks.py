@@ -14,10 +14,9 @@ rerun backfill neither loses nor repeats rows.
   the log; readers start from the latest snapshot and read only the versions
   after it, so reads do not grow with the length of the log. Old versions
   are left in place for the store's retention policy.
-* ``DetailStore`` keeps span details partitioned by ``day`` and a hash
-  bucket of the span id. A batch rewrites only the (day, bucket) partitions
-  it touches (dynamic partition overwrite), not whole days. Its rows carry
-  the batch number, so a replay first drops the rows it wrote before.
+* ``DetailStore`` keeps span details by day. A batch adds a folder of its own rows and never
+  touches what is there; readers take each span's latest row. So a write
+  that breaks off loses nothing, and repeating it replaces only its own folder.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tracefold.session import checkpoint_root, list_dir, mark, path_exists
+from tracefold.session import list_dir, path_exists
 from tracefold.sources.schemas import DETAIL_COLUMNS, DETAIL_SCHEMA, SUMMARY_COLUMNS, SUMMARY_SCHEMA
 
 SEED_VERSION = 0
@@ -144,79 +143,65 @@ ORDER_TYPE = T.StructType([
 class DetailStore:
     """Span details partitioned by day, upserted by (day, span id).
 
-    Each row keeps the order key of the record it came from (arrival time,
-    partition, offset, position; null for rows loaded as they were), so
-    batches that arrive out of order still leave the latest record's row.
+    Each row keeps the place of the record it came from (arrival time, partition, offset,
+    position; null for rows loaded as they were). The latest one wins, whatever batch brought it, and
+    a record that is applied twice counts once. A snapshot of the current rows replaces the
+    batches before it for readers; old folders are left to the store's retention policy.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.buckets = buckets or default_buckets(spark)
 
-    def _schema(self) -> T.StructType:
-        fields = [f for f in DETAIL_SCHEMA.fields if f.name != "day"]
-        return T.StructType([
-            *fields,
-            T.StructField("src_order", ORDER_TYPE),
-            T.StructField("src_batch", T.LongType()),
-            T.StructField("day", T.StringType()),
-            T.StructField("id_bucket", T.IntegerType()),
-        ])
+    def _complete(self, kind: str) -> list[int]:
+        """Numbers of the folders of a kind whose write has ended."""
+        root = f"{self.path}/{kind}s"
+        names = list_dir(self.spark, root) if path_exists(self.spark, root) else []
+        return sorted(int(n.split("=")[1]) for n in names if n.startswith(f"{kind}=") and path_exists(self.spark, f"{root}/{n}/_SUCCESS"))
 
-    def _write(self, rows: DataFrame) -> None:
-        (rows.select(*[f.name for f in self._schema().fields])
-         .write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day", "id_bucket")
-         .parquet(self.path))
+    def _write(self, rows: DataFrame, kind: str, number: int) -> None:
+        rows.select(*DETAIL_COLUMNS, "src_order").write.mode("overwrite").partitionBy("day").parquet(f"{self.path}/{kind}s/{kind}={number}")
 
-    def _bucket(self, batch: int):
-        """Hash bucket of the id. Rows without one are never replaced: those of
-        each batch have a bucket of their own (below 0), which no other batch writes."""
-        return F.when(F.col("id").isNull(), F.lit(-2 - batch)).otherwise(key_bucket("id", self.buckets)).cast("int")
+    def _read(self, kind: str, numbers: list[int]) -> DataFrame:
+        fields = [*DETAIL_SCHEMA.fields, T.StructField("src_order", ORDER_TYPE)]
+        if not numbers:
+            return self.spark.createDataFrame([], T.StructType(fields))
+        root = f"{self.path}/{kind}s"
+        found = self.spark.read.schema(T.StructType(fields)).option("basePath", root).parquet(*(f"{root}/{kind}={n}" for n in numbers))
+        return found.select(*DETAIL_COLUMNS, "src_order")
 
     def seed(self, stored: DataFrame) -> None:
-        """Load an earlier store, once: a restarted job keeps what it has written.
-
-        A marker tells that the load is complete. Before that no batch has been
-        applied, so a load that broke off is simply repeated.
-        """
-        marker = f"{self.path}/_seeded"
-        if path_exists(self.spark, marker):
-            return
-        self._write(stored.withColumn("src_order", F.lit(None).cast(ORDER_TYPE))
-                    .withColumn("src_batch", F.lit(-1).cast("bigint"))
-                    .withColumn("id_bucket", self._bucket(-1)))
-        mark(self.spark, marker)
+        """Load an earlier store, once: a restarted job keeps what it has written."""
+        if not self._complete("snapshot"):
+            self._write(stored.withColumn("src_order", F.lit(None).cast(ORDER_TYPE)), "snapshot", 0)
+
+    def next_batch(self) -> int:
+        """The first number above those of all batches and snapshots."""
+        return max([0, *self._complete("snapshot"), *(n + 1 for n in self._complete("batch"))])
+
+    def apply(self, new_rows: DataFrame, batch_id: int) -> None:
+        """Upsert the detail rows of one batch. ``new_rows`` carry the order
+        columns (arrival_ts, kafka_partition, kafka_offset, pos)."""
+        order = F.struct(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ORDER_TYPE.fields])
+        self._write(new_rows.select(*DETAIL_COLUMNS, order.alias("src_order")), "batch", batch_id)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self._schema()).parquet(self.path)
+        """The current rows with their ``src_order``."""
+        base = self._complete("snapshot")[-1:]
+        both = self._read("snapshot", base).unionByName(self._read("batch", [n for n in self._complete("batch") if not base or n >= base[0]]))
+        streamed = both.where(F.col("src_order").isNotNull())
+        latest = F.max(F.struct("src_order", "serverCenter", "status", "doc")).alias("w")
+        # Rows without an id replace nothing, so each record's place is a key of its own.
+        place = F.when(F.col("id").isNull(), F.col("src_order"))
+        winners = streamed.groupBy("day", "id", place.alias("place")).agg(latest).select("day", "id", "w.serverCenter", "w.status", "w.doc", "w.src_order")
+        # Loaded rows with the same day and id may be several; they all stay until a streamed row takes their place.
+        loaded = both.where(F.col("src_order").isNull())
+        kept = loaded.join(streamed.where(F.col("id").isNotNull()).select("day", "id").distinct(), ["day", "id"], "left_anti")
+        return winners.unionByName(kept)
 
     def rows(self) -> DataFrame:
         return self.read().select(*DETAIL_COLUMNS)
 
-    def apply(self, new_rows: DataFrame, batch_id: int) -> None:
-        """Upsert the detail rows of one batch. ``new_rows`` carry the order
-        columns (arrival_ts, kafka_partition, kafka_offset, pos)."""
-        new = new_rows.select(
-            *DETAIL_COLUMNS,
-            F.struct(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ORDER_TYPE.fields]).alias("src_order"),
-            F.lit(batch_id).cast("bigint").alias("src_batch"),
-        ).withColumn("id_bucket", self._bucket(batch_id)).persist()
-        touched = new.select("day", "id_bucket").distinct()
-        base = self.read().join(touched, ["day", "id_bucket"], "left_semi").where(F.col("src_batch") != batch_id)
-        both = base.select(*new.columns).unionByName(new)
-        # Streamed rows compete by record order. Seeded rows with the same day and id may be
-        # several; they all stay until a streamed row takes their place.
-        streamed = both.where(F.col("id").isNotNull() & F.col("src_order").isNotNull())
-        winners = streamed.groupBy("day", "id").agg(
-            F.max(F.struct("src_order", "serverCenter", "status", "doc", "src_batch", "id_bucket")).alias("w")
-        ).select("day", "id", "w.serverCenter", "w.status", "w.doc", "w.src_order", "w.src_batch", "w.id_bucket")
-        seeded = both.where(F.col("id").isNotNull() & F.col("src_order").isNull()).join(winners.select("day", "id"), ["day", "id"], "left_anti")
-        result = winners.unionByName(seeded.select(*winners.columns)).unionByName(both.where(F.col("id").isNull()).select(*winners.columns))
-        # The result reads the folder it replaces: cut the lineage into the
-        # shared checkpoint folder before overwriting.
-        checkpoint_root(self.spark)
-        self._write(result.checkpoint(eager=True))
-        new.unpersist()
+    def compact(self, upto: int) -> None:
+        """Write the current rows, those of all batches below ``upto``, as a snapshot."""
+        self._write(self.read(), "snapshot", upto)

@@ -11,8 +11,6 @@ re-running a batch rewrites the same rows.
 * ``span_detail_job``: marked span details upserted into the daily store.
 * ``trace_state_job``: all-time summaries, optionally seeded from stored ones.
 * ``trace_summary_job``: 20-minute sliding windows, freshness filter, upsert.
-* ``windowed_count_job``: event-time window counters (error alerts, per-minute
-  service traffic), append or update mode.
 * ``record_lines_job``: the records as text lines.
 """
 
@@ -30,19 +28,13 @@ from tracefold.operators import fragments as FR
 from tracefold.operators import merge as MG
 from tracefold.operators import spans as SP
 from tracefold.operators import windows as WN
-from tracefold.functions import time as TM
 from tracefold.operators.records import one_per_record
 from tracefold.sources.schemas import SUMMARY_COLUMNS
-from tracefold.session import checkpoint_root
+from tracefold.session import list_dir, mark, path_exists
 from tracefold.sources.sinks import DetailStore, TraceTable
 from tracefold.streaming.source import RecordSource, StreamSettings, read_records
 
-# Event-time watermark of the windowed jobs: how late (by arrival time) a
-# record may come and still count in its windows.
-DEFAULT_WATERMARK = "1 day"
-
-
-def _start(df: DataFrame, settings: StreamSettings, batch_fn, output_mode: str = "append") -> StreamingQuery:
+def start_query(df: DataFrame, settings: StreamSettings, batch_fn, output_mode: str = "append") -> StreamingQuery:
     query = (
         df.writeStream.foreachBatch(batch_fn)
         .outputMode(output_mode)
@@ -79,7 +71,7 @@ def ingest_job(spark: SparkSession, source: RecordSource, out_path: str, setting
     def land(df: DataFrame, batch_id: int) -> None:
         df.distinct().write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
 
-    return _start(distinct_records(read_records(spark, source, settings)), settings, land)
+    return start_query(distinct_records(read_records(spark, source, settings)), settings, land)
 
 
 def landed_records(spark: SparkSession, out_path: str) -> DataFrame:
@@ -107,20 +99,39 @@ def record_lines_job(spark: SparkSession, source: RecordSource, out_path: str, s
 
 # Span details --------------------------------------------------------------
 
+def first_batch(spark: SparkSession, settings: StreamSettings, store: DetailStore) -> int:
+    """What to add to a stream's batch numbers so that they follow those in the store.
+
+    It is kept in the checkpoint, so a restarted job repeats its last batch under the same number, while a job
+    with a new checkpoint doesn't replace what earlier ones have written.
+    """
+    folder = f"{settings.checkpoint_location.rstrip('/')}/first_batch"
+    if not path_exists(spark, folder):
+        mark(spark, f"{folder}/{store.next_batch()}")
+    return next(int(n) for n in list_dir(spark, folder) if n.isdigit())
+
+
+def detail_rows(records: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Span details of distinct records with the columns that order them in a store."""
+    return one_per_record(SP.detail_rows(records, tz, "arrival_ts", "kafka_partition", "kafka_offset"))
+
+
 def span_detail_job(spark: SparkSession, source: RecordSource, store_path: str, settings: StreamSettings,
-                    seed: DataFrame | None = None, tz: str = "UTC") -> StreamingQuery:
+                    seed: DataFrame | None = None, tz: str = "UTC", compact_every: int = 100) -> StreamingQuery:
     """Spans before the first bad span of each record, failed HTTP calls
-    marked, upserted into the daily store by day and span id."""
-    checkpoint_root(spark)
+    marked, upserted into the daily store by day and span id. Every
+    ``compact_every`` batches a snapshot bounds what readers merge."""
     store = DetailStore(spark, store_path)
     if seed is not None:
         store.seed(seed)
+    first = first_batch(spark, settings, store)
 
     def upsert(df: DataFrame, batch_id: int) -> None:
-        rows = one_per_record(SP.detail_rows(df, tz, "arrival_ts", "kafka_partition", "kafka_offset"))
-        store.apply(rows, batch_id)
+        store.apply(detail_rows(df, tz), first + batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            store.compact(first + batch_id + 1)
 
-    return _start(distinct_records(read_records(spark, source, settings)), settings, upsert)
+    return start_query(distinct_records(read_records(spark, source, settings)), settings, upsert)
 
 
 # Trace state ---------------------------------------------------------------
@@ -149,7 +160,7 @@ def trace_state_job(spark: SparkSession, source: RecordSource, table_path: str,
         if compact_every and (batch_id + 1) % compact_every == 0:
             table.compact(version + 1)
 
-    return _start(distinct_records(read_records(spark, source, settings)), settings, merge)
+    return start_query(distinct_records(read_records(spark, source, settings)), settings, merge)
 
 
 # Windowed summaries --------------------------------------------------------
@@ -178,7 +189,7 @@ def trace_summary_job(spark: SparkSession, source: RecordSource, table_path: str
     traces and of those fresh at some tick are written beside the table.
     """
     slide = slide or dt.timedelta(seconds=settings.batch_seconds)
-    s_us, w_us = WN._micros(slide), WN._micros(window)
+    w_us = WN.micros(window)
     table = TraceTable(spark, table_path, extra=[WINDOW_END])
     buckets = TraceTable(spark, table_path.rstrip("/") + "_buckets", extra=[BUCKET], keys=["traceId", "bucket"])
     metrics_path = table_path.rstrip("/") + "_counts"
@@ -187,8 +198,7 @@ def trace_summary_job(spark: SparkSession, source: RecordSource, table_path: str
     def upsert(df: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         frags = FR.fragments(df, "arrival_ts").persist(StorageLevel.MEMORY_AND_DISK)
-        a = F.unix_micros(F.col("arrival_ts"))
-        new_b = MG.merge_fragments(frags.withColumn("bucket", TM._floor_div(a, s_us) * s_us), ["bucket"])
+        new_b = WN.bucket_summaries(frags, window, slide)
         touched_b = new_b.select("traceId", "bucket")
         parts = [new_b.select(*buckets.columns)]
         if batch_id > 0:
@@ -220,45 +230,9 @@ def trace_summary_job(spark: SparkSession, source: RecordSource, table_path: str
             buckets.compact(version + 1)
             table.compact(version + 1)
 
-    return _start(records, settings, upsert)
+    return start_query(records, settings, upsert)
 
 
 def trace_summary_counts(spark: SparkSession, table_path: str) -> DataFrame:
     """Per batch of the windowed job: traces before and after the freshness filter."""
     return spark.read.parquet(table_path.rstrip("/") + "_counts")
-
-
-# Window counters -----------------------------------------------------------
-
-def windowed_count_job(spark: SparkSession, source: RecordSource, table_path: str, settings: StreamSettings,
-                       rows_of_batch, key: str, window: dt.timedelta, value: str, value_name: str,
-                       count_name: str, output_mode: str = "update",
-                       watermark: str | None = None) -> StreamingQuery:
-    """Sum ``weight`` per tumbling arrival-time window and ``key``, with the
-    largest ``value``. ``rows_of_batch`` turns records into rows with
-    ``arrival_ts``, ``key``, ``value`` and ``weight``. In append mode a window is written once complete
-    (after the watermark passes it); in update mode every change is written
-    and readers keep each window's latest counts. Without a ``watermark`` every
-    record counts, however late, and the state keeps all windows; append mode
-    needs one (a day by default) and drops later records."""
-    if watermark is None and output_mode == "append":
-        watermark = DEFAULT_WATERMARK
-    records = distinct_records(read_records(spark, source, settings), watermark)
-    rows = rows_of_batch(records)
-    agg = rows.groupBy(F.window("arrival_ts", f"{int(window.total_seconds())} seconds"), key).agg(
-        F.sum("weight").alias(count_name), F.max(value).alias(value_name)
-    ).select(F.col("window.start").alias("window_start"), key, count_name, value_name)
-    path = table_path.rstrip("/")
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{path}/version={batch_id + 1}")
-
-    return _start(agg, settings, write, output_mode=output_mode)
-
-
-def windowed_counts(spark: SparkSession, table_path: str, keys: list[str]) -> DataFrame:
-    """Latest counts per window and key of a window counter table."""
-    df = spark.read.parquet(table_path)
-    cols = [c for c in df.columns if c != "version"]
-    best = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), "version").alias("r"))
-    return best.select("r.*")

@@ -76,5 +76,5 @@ def read_records(spark: SparkSession, source: RecordSource, settings: StreamSett
 
 
 def table_source(base_dir: str, table: str = "span_messages") -> RecordSource:
-    """The record table of a folder of tables, read as a stream."""
-    return RecordSource(path=base_dir, glob=f"{table}.parquet")
+    """The record table of a folder of tables, one file or a folder of files, read as a stream."""
+    return RecordSource(path=f"{base_dir.rstrip('/')}/{table}.{{parquet}}")
