@@ -13,11 +13,12 @@ from tests import brute
 from tests.conftest import table_dir
 from tracefold.operators import fragments as FR
 from tracefold.operators import windows as WN
+from tracefold.operators.sessions import trace_sessions
 from tracefold.plans import stores
 from tracefold.session import scratch_dir
 from tracefold.sources import tables
 from tracefold.sources.schemas import MESSAGE_SCHEMA
-from tracefold.streaming import completed
+from tracefold.streaming import completed, sessions
 from tracefold.streaming.source import RecordSource, StreamSettings
 
 FOLDER = "odd"
@@ -125,3 +126,20 @@ def test_service_minutes_and_alerts_match_plain_counts(spark):
     assert got == minutes
     got = {(number(r[0], 5), r[1]): tuple(r)[2:] for r in stores.error_alerts_stream(spark, table_dir(FOLDER), threshold=2).collect()}
     assert got == {k: v for k, v in failed.items() if v[0] >= 2} != {}
+
+
+@pytest.mark.parametrize("order", ["arrival_ts", "msg_id"])
+def test_streamed_sessions_equal_the_batch_and_leave_the_state(spark, order):
+    source, run = _split(spark, "sessions", order)
+    gap = dt.timedelta(minutes=5)
+    table = sessions.trace_sessions_job(spark, source, f"{run}/sessions", _settings(run, f"sessions-{order}"), gap)
+    show = lambda df: sorted(map(str, df.withColumn("serverSpan", F.array_sort(F.map_entries("serverSpan"))).collect()))
+    want = show(trace_sessions(tables.messages(spark, table_dir(FOLDER)), gap))
+    assert show(table.latest()) == want
+    assert not table.open(table.reached()[0]).isEmpty()
+    last = tables.read_table(spark, table_dir(FOLDER), "span_messages").agg(F.max("arrival_ts")).first()[0]
+    empty = [("made-up-0", "t", 0, 0, None, "[]", last + dt.timedelta(hours=1))]  # made up to move time on
+    spark.createDataFrame(empty, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(source.path)
+    sessions.trace_sessions_job(spark, source, f"{run}/sessions", _settings(run, f"sessions-{order}"), gap)
+    assert table.open(table.reached()[0]).isEmpty()
+    assert show(table.latest()) == want

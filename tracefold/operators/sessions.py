@@ -23,9 +23,29 @@ from tracefold.sources.schemas import SUMMARY_COLUMNS
 GAP = dt.timedelta(minutes=20)
 
 
+SESSION_COLUMNS = ["traceId", "session_start", "session_end", *[c for c in SUMMARY_COLUMNS if c != "traceId"]]
+
+
 def trace_sessions(messages: DataFrame, gap: dt.timedelta = GAP) -> DataFrame:
+    return fragment_sessions(FR.fragments(messages, "arrival_ts"), gap)
+
+
+def joined_sessions(sessions: DataFrame, *flags: str) -> DataFrame:
+    """Merge sessions of a trace where one starts before another has closed. Of each flag, the largest value stays."""
+    order = Window.partitionBy("traceId").orderBy("session_start", "session_end")
+    closed = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    first = F.when(closed.isNull() | (F.col("session_start") >= closed), F.col("session_start"))
+    start = F.last(first, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    rows = sessions.withColumn("first", first).withColumn("start", start).drop("session_start", "first").withColumnRenamed("start", "session_start")
+    merged = MG.fold_parts(MG.combine_parts(MG.summary_parts(rows, ["session_start"]), ["session_start"]), ["session_start"])
+    spans = rows.groupBy("traceId", "session_start").agg(F.max("session_end").alias("session_end"), *(F.max(f).alias(f) for f in flags))
+    return merged.join(spans, ["traceId", "session_start"]).select(*SESSION_COLUMNS, *flags)
+
+
+def fragment_sessions(frags: DataFrame, gap: dt.timedelta = GAP) -> DataFrame:
+    """The sessions of distinct fragments."""
     gap_us = int(gap.total_seconds() * 1_000_000)
-    frags = FR.fragments(messages, "arrival_ts").withColumn(
+    frags = frags.withColumn(
         "bucket", TM.floor_div(F.unix_micros("arrival_ts"), gap_us)
     )
     buckets = frags.groupBy("traceId", "bucket").agg(
@@ -48,6 +68,4 @@ def trace_sessions(messages: DataFrame, gap: dt.timedelta = GAP) -> DataFrame:
     keyed = parts.join(of_bucket.select("traceId", "bucket", "session_start"), ["traceId", "bucket"]).drop("bucket")
     merged = MG.fold_parts(MG.combine_parts(keyed, ["session_start"]), ["session_start"])
     ends = sessions.select("traceId", "session_start", "session_end")
-    return merged.join(ends, ["traceId", "session_start"]).select(
-        "traceId", "session_start", "session_end", *[c for c in SUMMARY_COLUMNS if c != "traceId"]
-    )
+    return merged.join(ends, ["traceId", "session_start"]).select(*SESSION_COLUMNS)

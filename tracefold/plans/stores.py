@@ -21,11 +21,10 @@ from tracefold.operators import merge as MG
 from tracefold.operators import reports as RP
 from tracefold.operators import store as ST
 from tracefold.operators import windows as WN
-from tracefold.operators import sessions as SS
 from tracefold.session import configure, scratch_dir
 from tracefold.sources import tables
 from tracefold.sources.sinks import DetailStore, TraceTable
-from tracefold.streaming import completed, jobs, resume, screening
+from tracefold.streaming import completed, jobs, resume, screening, sessions
 from tracefold.streaming.source import StreamSettings, table_source
 
 def _settings(spark: SparkSession, name: str) -> tuple[str, StreamSettings]:
@@ -79,11 +78,6 @@ def trace_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return DC.export_trace_documents(spark, traces, f"{run}/documents")
 
 
-def trace_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per trace, its fragments merged into sessions that close after a 20-minute quiet gap."""
-    return SS.trace_sessions(tables.messages(spark, base_dir))
-
-
 # Streams -------------------------------------------------------------------
 
 def ingest_messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -168,6 +162,12 @@ def recover_rejected_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return screening.recover(screening.screening_job(spark, table_source(base_dir), f"{run}/screened", st), table, run)
 
 
+def trace_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per trace, its fragments merged into sessions that close after a 20-minute quiet gap, as the stream leaves them."""
+    run, st = _settings(spark, "sessions")
+    return sessions.trace_sessions_job(spark, table_source(base_dir), f"{run}/sessions", st).latest()
+
+
 def sliding_traces(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trace summaries of every 20-minute window sliding by 10 seconds, each emitted by the stream once complete."""
     run, st = _settings(spark, "sliding-traces")
