@@ -12,6 +12,7 @@ on the full sets.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -33,7 +34,6 @@ ENTRIES_PER_BLOCK = 1 << 22  # entries that a task gathers before it sends them
 MEMBERS_PER_BLOCK = 1 << 16
 LOCAL = 8  # entries of a signature that one block sends through the index
 FREQUENT = 1 << 30
-KEY_LIMIT = 4_000_000  # keys of this many texts may be sent to the tasks
 PIVOTS = (1, 8, 32)  # per segment, by round
 
 
@@ -181,10 +181,8 @@ def shared_segments(docs: DataFrame, text_col: str, width: int, percent: int, ra
     return sent.groupBy("span", "aside").applyInArrow(match, "signature long, key long, spare long, frequency long")
 
 
-def shingles_of(docs: DataFrame, text_col: str, width: int, keys: DataFrame) -> DataFrame:
-    """``key, shingles`` of the texts with the given keys, each once."""
-    few = keys.count() <= KEY_LIMIT
-    wanted = keys.sparkSession.sparkContext.broadcast(np.sort(keys.toArrow()["key"].to_numpy())) if few else None
+def shingles_of(docs: DataFrame, text_col: str, width: int, wanted: DataFrame) -> DataFrame:
+    """``key, shingles`` of the texts whose ``text_hash`` is wanted, each once."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
@@ -192,59 +190,67 @@ def shingles_of(docs: DataFrame, text_col: str, width: int, keys: DataFrame) ->
             texts = batch.column(0).to_pylist()
             for a, b in slices(texts):
                 sets = shingle_sets(texts[a:b], width)
-                key = sets.keys().view(np.int64)
-                values, ends = sets.values.view(np.int64), sets.ends
-                chosen = np.flatnonzero(np.isin(key, wanted.value) if wanted else sets.sizes > 0)
-                chosen = [i for i in chosen.tolist() if not (key[i] in done or done.add(key[i]))]
+                key, values, ends = sets.keys().view(np.int64), sets.values.view(np.int64), sets.ends
+                chosen = [i for i in range(b - a) if not (key[i] in done or done.add(key[i]))]
                 yield pa.RecordBatch.from_arrays([pa.array(key[chosen]), pa.array([values[ends[i] - sets.sizes[i] : ends[i]] for i in chosen], pa.list_(pa.int64()))], names=["key", "shingles"])
 
-    found = docs.select(text_col).mapInArrow(collect, "key long, shingles array<long>")
-    if not few:
-        found = found.join(keys, "key", "left_semi")
-    return found.groupBy("key").agg(F.first("shingles").alias("shingles"))
+    texts = docs.select(text_col, F.xxhash64(text_col).alias("text_hash")).join(broadcast_if_small(wanted), "text_hash", "left_semi")
+    return texts.select(text_col).mapInArrow(collect, "key long, shingles array<long>").groupBy("key").agg(F.first("shingles").alias("shingles"))
 
 
-def linked_keys(docs: DataFrame, text_col: str, width: int, percent: int, total_shingles: int) -> DataFrame:
+def linked_keys(docs: DataFrame, text_col: str, width: int, percent: int, total_shingles: int, hashes: DataFrame) -> DataFrame:
     """``node, root`` of the text keys that have a similar partner, by connected component.
 
     In each round, the texts that share a segment are compared with pivots of that segment,
-    which then leave it. Only segments whose texts are still in several components go on, so a
-    large group of near copies is settled at once and no group is expanded into pairs.
+    which then leave it. Only segments whose texts aren't yet known to belong together go on, so a
+    large group of near copies is settled at once and no group is expanded into pairs. The components of
+    all links found are searched once, at the end.
     """
     ranges = max(1, total_shingles // ENTRIES_PER_RANGE)
     order = Window.partitionBy("key", F.col("signature").bitwiseAND(1)).orderBy(F.desc("frequency"), "signature")
     members = shared_segments(docs, text_col, width, percent, ranges).withColumn("rank", F.row_number().over(order)).where("rank > spare")
     members = members.select("signature", "key", F.col("key").alias("root")).checkpoint()
-    texts = shingles_of(docs, text_col, width, members.select("key").distinct().checkpoint()).checkpoint()
-    roots, number = None, 0
+    wanted = hashes.join(members.select("key").distinct(), "key").select("text_hash").checkpoint()
+    texts = shingles_of(docs, text_col, width, wanted).checkpoint()
+    links, number = [], 0
     while True:
         several = PIVOTS[min(number, len(PIVOTS) - 1)]
         drawn = members.withColumn("i", F.explode(F.sequence(F.lit(1), F.lit(several)))) if several > 1 else members.withColumn("i", F.lit(1))
         drawn = drawn.groupBy("signature", "i").agg(F.min(F.struct(F.xxhash64("key", "i").alias("h"), "key", "root")).alias("pivot"), F.min("root").alias("low"), F.max("root").alias("high"))
         pivots = drawn.where("low != high").groupBy("signature").agg(F.collect_set(F.struct("pivot.key", "pivot.root")).alias("pivots"))
         members = members.join(pivots, "signature")
-        other = F.filter("pivots", lambda p: (p["root"] != F.col("root")))
-        pairs = members.select("key", F.explode(other).alias("p")).select(F.least("key", "p.key").alias("a"), F.greatest("key", "p.key").alias("b")).distinct()
+        other = F.explode(F.filter("pivots", lambda p: p["root"] != F.col("root"))).alias("p")
+        pairs = members.select(F.struct("key", "root").alias("m"), other).select(F.least("m", "p").alias("m"), F.greatest("m", "p").alias("p")).distinct()
         x, y = texts.toDF("a", "x"), texts.toDF("b", "y")
         common = F.size(F.array_intersect("x", "y"))
         sizes = F.size("x") + F.size("y")
-        found = pairs.join(x, "a").join(y, "b").where(common * (100 + percent) >= sizes * percent).select("a", "b").checkpoint()
-        roots = components(found if roots is None else found.union(roots))
-        members = members.where(~F.exists("pivots", lambda p: p["key"] == F.col("key"))).select("signature", "key")
-        members = members.join(roots, members["key"] == roots["node"], "left").select("signature", "key", F.coalesce("root", "key").alias("root"))
+        similar = common * (100 + percent) >= sizes * percent
+        found = pairs.select(F.col("m.key").alias("a"), F.col("m.root").alias("ra"), F.col("p.key").alias("b"), F.col("p.root").alias("rb")).join(x, "a").join(y, "b").where(similar).select("a", "ra", "b", "rb").checkpoint()
+        links.append(found.select("a", "b"))
+        members = members.where(~F.exists("pivots", lambda p: p["key"] == F.col("key"))).select("signature", "key", "root")
+        members = members.join(lower_roots(found), "root", "left").select("signature", "key", F.coalesce("lower", "root").alias("root"))
         open_ones = members.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("signature")
         members = members.join(open_ones, "signature").checkpoint()
         if members.isEmpty():
-            return roots
+            return components(functools.reduce(DataFrame.union, links))
         number += 1
 
 
+def lower_roots(links: DataFrame) -> DataFrame:
+    """``root, lower``: the smallest root within two links of each. That settles a pivot with all texts similar to it;
+    what stays apart for now is only compared once more."""
+    both = links.select("ra", "rb").union(links.select("rb", "ra")).toDF("root", "other").distinct()
+    near = both.groupBy("root").agg(F.least("root", F.min("other")).alias("lower"))
+    next_to = both.join(near.withColumnRenamed("root", "other"), "other").select("root", "lower")
+    return next_to.union(near).groupBy("root").agg(F.min("lower").alias("lower"))
+
+
 def rooted_texts(docs: DataFrame, percent: int, width: int, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
     """The profiles of all rows, and ``key, first, root``: each text key's smallest id and its group."""
     checkpoint_root(docs.sparkSession)
     rows = profiles(docs, id_col, text_col, width).checkpoint()
-    texts = rows.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("n")).checkpoint()
-    roots = linked_keys(docs, text_col, width, percent, texts.agg(F.sum("n")).first()[0] or 0)
+    texts = rows.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("n"), F.min("text_hash").alias("text_hash")).checkpoint()
+    roots = linked_keys(docs, text_col, width, percent, texts.agg(F.sum("n")).first()[0] or 0, texts.select("key", "text_hash"))
     return rows, texts.join(roots, texts["key"] == roots["node"], "left").select("key", "first", F.coalesce("root", "key").alias("root"))
 
 
