@@ -3,7 +3,7 @@
 Documents are ordered by a hash of their text, so equal texts stand together.
 A size-weighted sample of the hashes gives the boundaries of many small ranges; a
 hash that takes several ranges by itself gets a range of its own, which is subdivided
-row by row. The exact sizes of the ranges then place every row in a shard. The whole
+row by row if it outweighs a shard. The exact sizes of the ranges then decide which shard takes each. The whole
 rows move once, partitioned by range, so that each partition holds neighbouring shards' rows.
 """
 
@@ -23,7 +23,7 @@ def shard_documents(docs: DataFrame, shards: int = 8, ranges: int = COARSE * COA
     A row's size is the UTF-8 bytes of its text plus 1; a null text has no bytes.
     Returns the input rows with all their columns, and ``shard`` and ``slot``; slots count
     from 0 in each shard without gaps. Equal texts share a shard unless they alone outweigh
-    a range (about 1/``ranges`` of the total). About ``samples`` hashes are drawn at most.
+    one. Null and very long texts are rows like others. About ``samples`` hashes are drawn at most.
     An empty table gives an empty result.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -55,30 +55,39 @@ def shard_documents(docs: DataFrame, shards: int = 8, ranges: int = COARSE * COA
     is_heavy = F.array_contains(longs(heavy), F.col("key"))
     ranged = rows.withColumn("coarse", coarse).withColumn("heavy", is_heavy).withColumn("range", 2 * (F.col("coarse") * COARSE + fine) + F.col("heavy").cast("int"))
 
-    # Subdivide the ranges of single heavy hashes: about as many parts as ranges they outweigh.
+    # Only a hash that outweighs a shard is subdivided, row by row.
     sizes = ranged.where("heavy").groupBy("range").agg(F.sum("size").alias("range_size"))
-    split = F.greatest(F.lit(1), F.ceil(F.col("range_size") * ranges / F.lit(max(total, 1))))
+    split = F.when(F.col("range_size") * shards > F.lit(total), F.ceil(F.col("range_size") * ranges / F.lit(max(total, 1)))).otherwise(1)
     ranged = (
         ranged.join(F.broadcast(sizes), "range", "left")  # at most one row per boundary
         .withColumn("part", F.when(F.col("heavy"), F.pmod(F.xxhash64("row"), split)).otherwise(0))
-        .withColumn("order", F.when(F.col("heavy"), F.col("row")).otherwise(F.col("key")))
-        .select("record", "size", "row", "range", "part", "order")
+        .select("record", "size", "row", "range", "part")
     )
+    weights = ranged.groupBy("range", "part").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).orderBy("range", "part").collect()  # at most three per boundary
+    plan = docs.sparkSession.createDataFrame(shard_plan(weights, shards), "range int, part long, shard int, first long")
+    whole = ranged.repartitionByRange("range", "part").join(F.broadcast(plan), ["range", "part"])
+    place = F.row_number().over(Window.partitionBy("range", "part").orderBy("row"))
+    return whole.select("record.*", "shard", (F.col("first") + place - 1).alias("slot"))
 
-    before = Window.orderBy("range", "part").rowsBetween(Window.unboundedPreceding, -1)  # over the few ranges only
-    offsets = ranged.groupBy("range", "part").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).select(
-        "range", "part", F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("bytes_before"), F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("rows_before")
-    )
-    by_range = Window.partitionBy("range", "part")
-    start = F.col("bytes_before") + F.coalesce(F.sum("size").over(by_range.orderBy("order").rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
-    def placed(part: DataFrame) -> DataFrame:
-        return (
-            part.join(F.broadcast(offsets), ["range", "part"])  # at most three rows per boundary
-            .withColumn("index", F.col("rows_before") + F.row_number().over(by_range.orderBy("order", "row")) - 1)
-            .withColumn("shard", F.least(F.lit(shards - 1), F.floor(start * shards / F.lit(max(total, 1)))).cast("int"))
-        )
+def shard_plan(weights: list, shards: int) -> list[tuple]:
+    """``range, part, shard`` and the first slot of each part of a range, given its bytes and rows in order.
 
-    first = placed(ranged.drop("record")).groupBy("shard").agg(F.min("index").alias("first"))
-    whole = placed(ranged.repartitionByRange("range", "part")).join(F.broadcast(first), "shard")
-    return whole.select("record.*", "shard", (F.col("index") - F.col("first")).alias("slot"))
+    What weighs more than a hundredth of a shard goes first, the largest to the emptiest shard. The small ranges then
+    fill the shards in order, so neighbours stay together.
+    """
+    total = sum(w["bytes"] for w in weights)
+    filled, rows, plan, at = [0] * shards, [0] * shards, [], 0
+    large = sorted((w for w in weights if w["bytes"] * shards * 100 > total), key=lambda w: -w["bytes"])
+    small = [w for w in weights if w["bytes"] * shards * 100 <= total]
+    for w in large + small:
+        if w["bytes"] * shards * 100 > total:
+            shard = filled.index(min(filled))
+        else:
+            while at < shards - 1 and (filled[at] + w["bytes"] / 2) * shards > total:
+                at += 1
+            shard = at if (filled[at] + w["bytes"] / 2) * shards <= total else filled.index(min(filled))
+        plan.append((w["range"], w["part"], shard, rows[shard]))
+        filled[shard] += w["bytes"]
+        rows[shard] += w["rows"]
+    return plan
