@@ -10,6 +10,7 @@ import itertools
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -20,7 +21,7 @@ from tracefold.llm.byte_model import score_texts
 from tracefold.llm.licenses import license_scan
 from tracefold.llm.mixing import mix_sources
 from tracefold.llm.packing import best_fit, pack
-from tracefold.llm.private_data import mask_private_data, private_spans, proposed_spans
+from tracefold.llm.private_data import emails, mask_private_data, private_spans, proposed_spans
 from tracefold.llm.quality import keep_good_documents, quality_rules
 from tracefold.llm.sharding import shard_documents
 from tracefold.llm.similar_texts import keep_one_of_each, similar_groups
@@ -204,3 +205,48 @@ def test_top_products_match_brute_force(spark):
         best = sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q)[:5]
         want |= {(q, r): (i, -s) for r, (s, i) in enumerate(best, 1)}
     assert got == want
+
+
+def test_very_long_texts_take_seconds(spark, tokenizer):
+    """Texts of a megabyte, made up of what could make the searches repeat their work."""
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(tokenizer)
+    blank = " " * 1_000_000 + "x"
+    assert Encoder(tokenizer)(blank).tolist() == library.encode(blank, add_special_tokens=False).ids
+    texts = [blank, "x" * 1_000_000 + " a@b", "7" * 1_000_000, "a.b@c.example 10.0.0.1 key=abcdefghijkl12 " * 25_000, "licensed under the mit license, gnu gpl v3; " * 25_000]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    start = time.monotonic()
+    found = {r["doc_id"]: r for r in private_spans(df).select("doc_id", "n_email", "n_ip").collect()}
+    assert (found[1]["n_email"], found[3]["n_email"], found[3]["n_ip"]) == (0, 25_000, 25_000)
+    licenses = {r["doc_id"]: (r["n_base"], r["labels"]) for r in license_scan(df).collect()}
+    assert licenses[4] == (25_000, "gpl-3,mit")
+    assert time.monotonic() - start < 60
+
+
+def test_addresses_are_those_of_the_plain_pattern():
+    rng = random.Random(2)
+    pattern = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    for _ in range(3000):
+        text = "".join(rng.choices("ab@@.. -é", k=30))
+        assert list(emails(text)) == [m.span() for m in pattern.finditer(text)]
+
+
+def test_equal_texts_share_a_shard_and_shards_stay_even(spark):
+    rng = random.Random(4)
+    texts = [*(["the same text again " * 40] * 60), *(["another one " * 30] * 25), *("w" * rng.randint(1, 400) + str(i) for i in range(1500))]
+    rows = shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), shards=4).collect()
+    assert sorted(r["doc_id"] for r in rows) == list(range(len(texts)))
+    assert all(len({r["shard"] for r in rows if r["text"] == t}) == 1 for t in (texts[0], texts[70]))
+    sizes = [sum(len(r["text"]) + 1 for r in rows if r["shard"] == s) for s in range(4)]
+    assert max(sizes) - min(sizes) < sum(sizes) / 4 / 20
+    for s in range(4):
+        assert sorted(r["slot"] for r in rows if r["shard"] == s) == list(range(sum(r["shard"] == s for r in rows)))
+
+
+def test_mixing_passes_on_columns_of_any_name(spark):
+    names = ["doc_id", "text", "source", "passes", "mix_source", "mix_place", "last_turn", "last_place", "rest", "tokens", "record"]
+    df = spark.createDataFrame([(i, "a b c", "xy"[i > 2], *[i] * 8) for i in range(12)], names)
+    mixed = mix_sources(df, max_repeats=2.0)
+    assert mixed.columns == [*names, "mix_pass", "mix_turn"]
+    assert mixed.select(names).distinct().count() == 12 and mixed.where("source = 'x'").count() == 6

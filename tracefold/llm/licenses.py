@@ -7,6 +7,7 @@ of the same or a higher priority is dropped.
 
 from __future__ import annotations
 
+import bisect
 import functools
 import re
 from collections.abc import Iterator
@@ -113,21 +114,28 @@ def scan(text: str | None) -> tuple:
     joined = b" " + b" ".join(words) + b" "
     places, base = [], set()
     for phrase, label in KNOWN:
-        at = joined.find(phrase)
+        at, before, place = joined.find(phrase), 0, 0
         while at >= 0:
-            places.append(joined.count(b" ", 0, at))
+            place += joined.count(b" ", before, at)
+            places.append(place)
             base.add(label)
-            at = joined.find(phrase, at + 1)
+            before, at = at, joined.find(phrase, at + 1)
     all_words = set(words)
     found = sorted(
         ((-r.priority, m.start(), -m.end(), r.label) for key in present for r in index[key] if r.keywords <= all_words for m in r.pattern.finditer(joined)),
     )
     kept: list[tuple] = []
-    for priority, start, end, label in found:
-        if not any(s <= start and e <= end for _, s, e, _ in kept):  # ends are negative
-            kept.append((priority, start, end, label))
+    outer: list[tuple[int, int]] = []  # kept detections that lie in no other: starts and ends both ascend
+    for priority, start, negative_end, label in found:
+        end, i = -negative_end, bisect.bisect_right(outer, start, key=lambda o: o[0])
+        if i and outer[i - 1][1] >= end:
+            continue
+        kept.append((priority, label))
+        j = i - 1 if i and outer[i - 1][0] == start else i
+        last = bisect.bisect_right(outer, end, lo=i, key=lambda o: o[1])
+        outer[j:last] = [(start, end)]
     score = max([CERTAINTY[-k[0]] for k in kept] + [CERTAINTY[2]] * bool(base), default=0.0)
-    labels = base | {k[3] for k in kept}
+    labels = base | {k[1] for k in kept}
     return len(words), len(places), min(places, default=None), max(places, default=None), ",".join(sorted(base)), ",".join(sorted(labels)), score
 
 

@@ -101,12 +101,13 @@ def mix_sources(
     plan = planned.drop("rest").join(ends, "mix_source", "left").checkpoint()
     plan = F.broadcast(plan) if n_sources <= BROADCAST_SOURCES else plan
 
-    joined = docs.drop("mix_pass", "mix_turn").withColumns({"mix_source": source, "mix_place": place}).join(plan, "mix_source")
+    columns = [c for c in docs.columns if c not in ("mix_pass", "mix_turn")]
+    joined = docs.select(F.struct(*columns).alias("record"), source.alias("mix_source"), place.alias("mix_place")).join(plan, "mix_source")
     in_last = F.coalesce((turn(F.col("passes")) < F.col("last_turn")) | ((turn(F.col("passes")) == F.col("last_turn")) & (F.col("mix_place") <= F.col("last_place"))), F.lit(False))
     count = F.col("passes") + in_last.cast("int")
     return (
         joined.where(count > 0)
         .withColumn("mix_pass", F.explode(F.sequence(F.lit(0), count - 1)))
         .withColumn("mix_turn", turn(F.col("mix_pass")))
-        .drop("mix_source", "mix_place", "passes", "last_turn", "last_place")
+        .select("record.*", "mix_pass", "mix_turn")
     )

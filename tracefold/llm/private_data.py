@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from tracefold.session import checkpoint_root
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+DOMAIN = re.compile(r"[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)+")
+IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 BASE_KINDS = ["email", "ip", "card", "phone"]
@@ -56,11 +57,21 @@ def luhn(digits: str) -> bool:
     return sum(values[::2] + [sum(divmod(2 * v, 10)) for v in values[1::2]]) % 10 == 0
 
 
+def emails(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of the addresses, found from each @ outward, so that long words cost nothing."""
+    free, at = 0, text.find("@")
+    while at >= 0:
+        start = free + len(text[free:at].rstrip(LOCAL_PART))
+        domain = DOMAIN.match(text, at + 1) if start < at else None
+        if domain:
+            yield start, domain.end()
+        free = domain.end() if domain else at + 1
+        at = text.find("@", free)
+
+
 def base_spans(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of the spans in the four fixed formats."""
-    out = []
-    if "@" in text:
-        out += [(*m.span(), "email") for m in EMAIL.finditer(text)]
+    out = [(*span, "email") for span in emails(text)]
     out += [(*m.span(), "ip") for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m[0].split("."))]
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 14:
@@ -90,12 +101,16 @@ def proposed_spans(text: str, taken: list[tuple[int, int, str]]) -> list[tuple[i
     """Start, end, kind and votes of the looser patterns' spans that touch no fixed-format span."""
     has_digit = any("0" <= c <= "9" for c in set(text))
     out = []
+    covered = bytearray(len(text))
+    for start, end, _ in taken:
+        covered[start:end] = b"\1" * (end - start)
     for kind, pattern in PROPOSALS.items():
         # Secrets may be letters only, but follow a sign or have a fixed beginning; the others need digits.
         if not (any(s in text for s in SECRET_SIGNS) if kind == "secret" else has_digit):
             continue
         for m in pattern.finditer(text):
-            if not any(s < m.end() and m.start() < e for s, e, *_ in [*taken, *out]):
+            if covered.find(1, *m.span()) < 0:
+                covered[m.start() : m.end()] = b"\1" * (m.end() - m.start())
                 out.append((*m.span(), kind, f"{kind}{votes(text, *m.span(), kind)}"))
     return out
 

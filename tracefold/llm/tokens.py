@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import functools
 import json
+import re
 
 import numpy as np
 
 # How a byte-level tokenizer cuts a text into words before it merges bytes.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+LONG_BLANK = re.compile(r"\s{10000}")  # the fast encoder gives up on much longer ones
+
 
 def byte_names() -> dict[str, int]:
     """The printable character that stands for each byte in a vocabulary file:
@@ -35,6 +38,7 @@ class Encoder:
         special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         names = byte_names()
         ranks = {bytes(names[c] for c in word): i for word, i in spec["model"]["vocab"].items() if word not in special}
+        self.path = path
         self.coding = tiktoken.Encoding(path, pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
         self.width = np.zeros(max([*ranks.values(), *special.values()]) + 1, np.int64)  # bytes of each token
         for table in (ranks, {s.encode(): i for s, i in special.items()}):
@@ -42,8 +46,17 @@ class Encoder:
 
     def __call__(self, text: str | None) -> np.ndarray:
         """Token ids of one text; a null text has none."""
+        if text and LONG_BLANK.search(text):
+            return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
         return self.coding.encode_to_numpy(text or "", allowed_special="all")
 
+    @functools.cached_property
+    def library(self):
+        """The slower tokenizer, which takes white space of any length."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self.path)
+
 
 @functools.lru_cache(1)
 def encoder(path: str) -> Encoder:
