@@ -34,7 +34,7 @@ ENTRIES_PER_BLOCK = 1 << 22  # entries that a task gathers before it sends them
 MEMBERS_PER_BLOCK = 1 << 16
 LOCAL = 8  # entries of a signature that one block sends through the index
 FREQUENT = 1 << 30
-PIVOTS = (1, 8, 32)  # per segment, by round
+PIVOTS = (1, 8, 32, 128)  # per segment, by round
 
 
 class Index(NamedTuple):
@@ -203,8 +203,8 @@ def linked_keys(docs: DataFrame, text_col: str, width: int, percent: int, total_
 
     In each round, the texts that share a segment are compared with pivots of that segment,
     which then leave it. Only segments whose texts aren't yet known to belong together go on, so a
-    large group of near copies is settled at once and no group is expanded into pairs. The components of
-    all links found are searched once, at the end.
+    large group of near copies is settled at once and no group is expanded into pairs. A round joins only the
+    groups that its own links connect.
     """
     ranges = max(1, total_shingles // ENTRIES_PER_RANGE)
     order = Window.partitionBy("key", F.col("signature").bitwiseAND(1)).orderBy(F.desc("frequency"), "signature")
@@ -228,7 +228,9 @@ def linked_keys(docs: DataFrame, text_col: str, width: int, percent: int, total_
         found = pairs.select(F.col("m.key").alias("a"), F.col("m.root").alias("ra"), F.col("p.key").alias("b"), F.col("p.root").alias("rb")).join(x, "a").join(y, "b").where(similar).select("a", "ra", "b", "rb").checkpoint()
         links.append(found.select("a", "b"))
         members = members.where(~F.exists("pivots", lambda p: p["key"] == F.col("key"))).select("signature", "key", "root")
-        members = members.join(lower_roots(found), "root", "left").select("signature", "key", F.coalesce("lower", "root").alias("root"))
+        if not found.isEmpty():
+            settled = components(found.select("ra", "rb").distinct(), "ra", "rb").toDF("root", "now")
+            members = members.join(settled, "root", "left").select("signature", "key", F.coalesce("now", "root").alias("root"))
         open_ones = members.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("signature")
         members = members.join(open_ones, "signature").checkpoint()
         if members.isEmpty():
@@ -236,15 +238,6 @@ def linked_keys(docs: DataFrame, text_col: str, width: int, percent: int, total_
         number += 1
 
 
-def lower_roots(links: DataFrame) -> DataFrame:
-    """``root, lower``: the smallest root within two links of each. That settles a pivot with all texts similar to it;
-    what stays apart for now is only compared once more."""
-    both = links.select("ra", "rb").union(links.select("rb", "ra")).toDF("root", "other").distinct()
-    near = both.groupBy("root").agg(F.least("root", F.min("other")).alias("lower"))
-    next_to = both.join(near.withColumnRenamed("root", "other"), "other").select("root", "lower")
-    return next_to.union(near).groupBy("root").agg(F.min("lower").alias("lower"))
-
-
 def rooted_texts(docs: DataFrame, percent: int, width: int, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
     """The profiles of all rows, and ``key, first, root``: each text key's smallest id and its group."""
     checkpoint_root(docs.sparkSession)
