@@ -30,7 +30,7 @@ from tracefold.session import checkpoint_root
 
 BAND = 3  # sizes of a band span a factor of 2**BAND
 ENTRIES_PER_RANGE = 1 << 20
-ENTRIES_PER_BLOCK = 1 << 22  # entries that a task gathers before it sends them
+ENTRIES_PER_BLOCK = 1 << 21  # entries that a task gathers before it sends them
 MEMBERS_PER_BLOCK = 1 << 16
 LOCAL = 8  # entries of a signature that one block sends through the index
 FREQUENT = 1 << 30
