@@ -20,6 +20,7 @@ from tracefold.operators import fragments as FR
 from tracefold.operators import merge as MG
 from tracefold.operators import reports as RP
 from tracefold.operators import store as ST
+from tracefold.operators import upkeep as UK
 from tracefold.operators import windows as WN
 from tracefold.session import configure, scratch_dir
 from tracefold.sources import tables
@@ -51,15 +52,33 @@ def upsert_trace_store(spark: SparkSession, base_dir: str) -> DataFrame:
     return table.current()
 
 
+def _backfilled(spark: SparkSession, base_dir: str, name: str) -> DetailStore:
+    run, _ = _settings(spark, name)
+    store = DetailStore(spark, f"{run}/store")
+    store.seed(tables.detail_store(spark, base_dir))
+    store.apply(_detail_rows(spark, base_dir), 0)
+    return store
+
+
 def backfill_span_details(spark: SparkSession, base_dir: str) -> DataFrame:
     """The daily store after one backfill batch of all records."""
-    run, _ = _settings(spark, "backfill-span-details")
+    return _backfilled(spark, base_dir, "backfill-span-details").rows()
+
+
+def reindex_span_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored daily spans, rebuilt for the days of time zone +08:00."""
+    run, _ = _settings(spark, "reindex-span-store")
     store = DetailStore(spark, f"{run}/store")
     store.seed(tables.detail_store(spark, base_dir))
-    store.apply(_detail_rows(spark, base_dir), 0)
+    UK.reindex_store(store, "+08:00")
     return store.rows()
 
 
+def thin_span_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per trace of the backfilled daily store, whether thinning keeps it: failed and slow ones, and a tenth of the others."""
+    return UK.thin_store(_backfilled(spark, base_dir, "thin-span-store"))
+
+
 def detail_upsert_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per surviving new detail row: insert or replace, and whether a replaced document changed."""
     survivors = ST.surviving_details(_detail_rows(spark, base_dir))

@@ -153,42 +153,50 @@ class DetailStore:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _complete(self, kind: str) -> list[int]:
-        """Numbers of the folders of a kind whose write has ended."""
+    def _labels(self, kind: str, complete: bool = True) -> list[tuple[int, ...]]:
+        """Labels of the folders of a kind, in order, by default of those whose write has ended.
+
+        A label is a batch number; a snapshot that replaced the store's contents has its revision behind it.
+        """
         root = f"{self.path}/{kind}s"
         names = list_dir(self.spark, root) if path_exists(self.spark, root) else []
-        return sorted(int(n.split("=")[1]) for n in names if n.startswith(f"{kind}=") and path_exists(self.spark, f"{root}/{n}/_SUCCESS"))
+        return sorted(
+            tuple(map(int, n.split("=")[1].split("."))) for n in names
+            if n.startswith(f"{kind}=") and (not complete or path_exists(self.spark, f"{root}/{n}/_SUCCESS"))
+        )
+
+    def _folder(self, kind: str, label: tuple[int, ...]) -> str:
+        return f"{self.path}/{kind}s/{kind}={'.'.join(map(str, label))}"
 
-    def _write(self, rows: DataFrame, kind: str, number: int) -> None:
-        rows.select(*DETAIL_COLUMNS, "src_order").write.mode("overwrite").partitionBy("day").parquet(f"{self.path}/{kind}s/{kind}={number}")
+    def _write(self, rows: DataFrame, kind: str, label: tuple[int, ...]) -> None:
+        rows.select(*DETAIL_COLUMNS, "src_order").write.mode("overwrite").partitionBy("day").parquet(self._folder(kind, label))
 
-    def _read(self, kind: str, numbers: list[int]) -> DataFrame:
+    def _read(self, kind: str, labels: list[tuple[int, ...]]) -> DataFrame:
         fields = [*DETAIL_SCHEMA.fields, T.StructField("src_order", ORDER_TYPE)]
-        if not numbers:
+        if not labels:
             return self.spark.createDataFrame([], T.StructType(fields))
-        root = f"{self.path}/{kind}s"
-        found = self.spark.read.schema(T.StructType(fields)).option("basePath", root).parquet(*(f"{root}/{kind}={n}" for n in numbers))
-        return found.select(*DETAIL_COLUMNS, "src_order")
+        reader = self.spark.read.schema(T.StructType(fields)).option("basePath", f"{self.path}/{kind}s")
+        return reader.parquet(*(self._folder(kind, n) for n in labels)).select(*DETAIL_COLUMNS, "src_order")
 
     def seed(self, stored: DataFrame) -> None:
         """Load an earlier store, once: a restarted job keeps what it has written."""
-        if not self._complete("snapshot"):
-            self._write(stored.withColumn("src_order", F.lit(None).cast(ORDER_TYPE)), "snapshot", 0)
+        if not self._labels("snapshot"):
+            self._write(stored.withColumn("src_order", F.lit(None).cast(ORDER_TYPE)), "snapshot", (0,))
 
     def next_batch(self) -> int:
         """The first number above those of all batches and snapshots."""
-        return max([0, *self._complete("snapshot"), *(n + 1 for n in self._complete("batch"))])
+        return max([0, *(n[0] for n in self._labels("snapshot")), *(n[0] + 1 for n in self._labels("batch"))])
 
     def apply(self, new_rows: DataFrame, batch_id: int) -> None:
         """Upsert the detail rows of one batch. ``new_rows`` carry the order
         columns (arrival_ts, kafka_partition, kafka_offset, pos)."""
         order = F.struct(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ORDER_TYPE.fields])
-        self._write(new_rows.select(*DETAIL_COLUMNS, order.alias("src_order")), "batch", batch_id)
+        self._write(new_rows.select(*DETAIL_COLUMNS, order.alias("src_order")), "batch", (batch_id,))
 
     def read(self) -> DataFrame:
         """The current rows with their ``src_order``."""
-        base = self._complete("snapshot")[-1:]
-        both = self._read("snapshot", base).unionByName(self._read("batch", [n for n in self._complete("batch") if not base or n >= base[0]]))
+        base = self._labels("snapshot")[-1:]
+        both = self._read("snapshot", base).unionByName(self._read("batch", [n for n in self._labels("batch") if not base or n[0] >= base[0][0]]))
         streamed = both.where(F.col("src_order").isNotNull())
         latest = F.max(F.struct("src_order", "serverCenter", "status", "doc")).alias("w")
         # Rows without an id replace nothing, so each record's place is a key of its own.
@@ -203,5 +211,23 @@ class DetailStore:
         return self.read().select(*DETAIL_COLUMNS)
 
     def compact(self, upto: int) -> None:
-        """Write the current rows, those of all batches below ``upto``, as a snapshot."""
-        self._write(self.read(), "snapshot", upto)
+        """Write the current rows, those of all batches below ``upto``, as a snapshot, unless a replayed batch finds it there."""
+        if (upto,) not in self._labels("snapshot"):
+            self._write(self.read(), "snapshot", (upto,))
+
+    def replace(self, rows: DataFrame, set_aside: DataFrame | None = None) -> None:
+        """Put ``rows`` in place of all current rows, and keep those ``set_aside`` in a table of their own.
+
+        Both may be derived from ``read``. Readers see the old rows until the last of the new ones is
+        written. After a stop, the call is simply repeated. No job may write to the store meanwhile.
+        """
+        number = self.next_batch()
+        revision = 1 + max([0, *(n[1] for k in ("snapshot", "quarantine") for n in self._labels(k, complete=False) if len(n) > 1 and n[0] == number)])
+        if set_aside is not None:
+            self._write(set_aside, "quarantine", (number, revision))
+        self._write(rows, "snapshot", (number, revision))
+
+    def set_aside(self) -> DataFrame:
+        """The rows that replacements have set aside, as they were stored."""
+        done = set(self._labels("snapshot"))
+        return self._read("quarantine", [n for n in self._labels("quarantine") if n in done]).select(*DETAIL_COLUMNS)
