@@ -1,14 +1,17 @@
 """Score texts with a byte model trained on the collection: prediction by partial matching.
 
-The model is a trie of byte contexts. A byte is predicted from the longest context in the
-trie; a context that hasn't seen it gives way to the next shorter one, at the price of an
-escape probability, and bytes that the longer context could have predicted are then excluded.
+The model is a trie of all byte contexts of the training texts. A byte is predicted from the
+longest context seen there; a context that hasn't seen it gives way to the next shorter one, at the
+price of an escape probability, and bytes that the longer context could have predicted are then excluded.
+
+A byte's probability depends on the ORDER bytes before it and nothing else. So each distinct string of
+ORDER + 1 bytes is priced once, on Spark, and a text's score is the sum of its strings' prices.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +23,13 @@ from tracefold.session import checkpoint_root
 
 ORDER = 5  # longest context, in bytes
 START, END = 0xFE, 0xFF  # bytes that UTF-8 never uses
-NODES = 1 << 21  # contexts hold a byte if it is at least this fraction of all bytes there
-COMMON_WORDS = 1 << 18
-WORD, TEXT_END = -1, 0
+SHARED = 3  # strings up to this length, 2^24 at most, are sent to all tasks
+PRICED_AT_ONCE = 1 << 20
+COMMON = 1 << 21  # at most so many words, and so many strings, are looked up without a join
+WORD, STRING = 0, 1
+TEXT_END = 0
 COUNTS = pa.schema([("kind", pa.int32()), ("item", pa.int64()), ("n", pa.int64())])
+PRICES = pa.schema([("item", pa.int64()), ("n", pa.int64()), ("price", pa.float64())])
 
 
 def byte_strings(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -49,57 +55,58 @@ def summed(items: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return values, np.bincount(back, np.concatenate(counts), len(values)).astype(np.int64)
 
 
+def last_bytes(strings: np.ndarray, length: int) -> np.ndarray:
+    return strings & np.uint64((1 << 8 * length) - 1)
+
+
 def count_corpus(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words (kind WORD) and of byte strings (kind: context length) in the training texts."""
-    held: dict[int, tuple[list, list]] = {WORD: ([], []), ORDER: ([], [])}
+    """How often the training texts hold each word and byte string. Strings of the other texts come with a count of 0."""
+    held: dict[int, tuple[list, list]] = {WORD: ([], []), STRING: ([], [])}
 
     def send() -> Iterator[pa.RecordBatch]:
         for kind, (items, counts) in held.items():
-            if not items:
-                continue
-            values, n = summed(items, counts)
-            for order in [WORD] if kind == WORD else range(ORDER, -1, -1):
-                if kind != WORD:
-                    values, n = summed([values & np.uint64((1 << 8 * (order + 1)) - 1)], [n])
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), order, np.int32)), pa.array(values.view(np.int64)), pa.array(n)], schema=COUNTS)
+            if items:
+                values, n = summed(items, counts)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), kind, np.int32)), pa.array(values.view(np.int64)), pa.array(n)], schema=COUNTS)
             items.clear(), counts.clear()
 
     for batch in batches:
-        texts = [t for i, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) if not is_held_out(i)]
-        for a, b in slices(texts, 1 << 20):
-            for kind, found in ((WORD, np.append(text_words(texts[a:b])[0], np.full(b - a, TEXT_END, np.uint64))), (ORDER, byte_strings(texts[a:b])[0])):
-                values, n = np.unique(found, return_counts=True)
-                held[kind][0].append(values), held[kind][1].append(n)
-        if sum(len(x) for items, _ in held.values() for x in items) > 1 << 23:
-            yield from send()
+        ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+        for trained in (True, False):
+            chosen = [t for i, t in zip(ids, texts) if is_held_out(i) != trained]
+            for a, b in slices(chosen, 1 << 20):
+                found = {STRING: byte_strings(chosen[a:b])[0]}
+                if trained:
+                    found[WORD] = np.append(text_words(chosen[a:b])[0], np.full(b - a, TEXT_END, np.uint64))
+                for kind, items in found.items():
+                    values, n = np.unique(items, return_counts=True)
+                    held[kind][0].append(values), held[kind][1].append(n * trained)
+                if sum(len(x) for items, _ in held.values() for x in items) > 1 << 22:
+                    yield from send()
     yield from send()
 
 
 class ByteModel:
-    """The trained trie. Level ``i`` holds the byte strings of length ``i + 1`` in order, with their counts."""
+    """A trie, or the part of it whose contexts end alike. Level ``i`` holds the byte strings of length ``i + 1`` in order, with their counts."""
 
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]], totals: list[tuple[np.ndarray, np.ndarray]]):
+    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]]):
         self.strings, self.counts = zip(*levels)
         self.contexts = [np.unique(s >> np.uint64(8)) for s in self.strings]
+        self.unseen = 257 - len(self.strings[0])
         self.plain, self.excluding = [], []
-        below = None
         for i, (s, n) in enumerate(levels):
             context = np.searchsorted(self.contexts[i], s >> np.uint64(8))
             size = len(self.contexts[i])
-            distinct, kept = np.bincount(context, minlength=size), np.bincount(context, n, size)
-            total = totals[i][1][np.searchsorted(totals[i][0], self.contexts[i])]
-            # Probability mass of a context: what it has seen, and once more for each distinct byte.
-            self.plain.append((total + distinct, total - kept + distinct))
-            if below is None:
-                self.unseen = 257 - distinct[0] if size else 257
-            else:
+            distinct = np.bincount(context, minlength=size)
+            # Probability mass of a context: what it has seen, and once more for each distinct byte to escape.
+            self.plain.append((np.bincount(context, n, size) + distinct, distinct))
+            if i:
                 # The same for the shorter context, less the bytes that this one holds.
-                shorter = self.contexts[i - 1].searchsorted(self.contexts[i] & np.uint64((1 << 8 * max(i - 1, 0)) - 1))
-                same = self.strings[i - 1].searchsorted(s & np.uint64((1 << 8 * i) - 1))
+                shorter = self.contexts[i - 1].searchsorted(last_bytes(self.contexts[i], i - 1))
+                same = self.strings[i - 1].searchsorted(last_bytes(s, i))
                 seen = np.bincount(context, self.counts[i - 1][same], size)
                 mass, escape = self.plain[i - 1]
                 self.excluding.append((mass[shorter] - seen - distinct, escape[shorter] - distinct))
-            below = i
 
     def log10(self, strings: np.ndarray) -> np.ndarray:
         """Log probability of the last byte of each string after the bytes before it."""
@@ -108,7 +115,7 @@ class ByteModel:
         for i in range(len(self.strings) - 1, -1, -1):
             if not len(left) or not len(self.contexts[i]):
                 continue
-            s = strings[left] & np.uint64((1 << 8 * (i + 1)) - 1)
+            s = last_bytes(strings[left], i + 1)
             at = np.minimum(self.contexts[i].searchsorted(s >> np.uint64(8)), len(self.contexts[i]) - 1)
             known = self.contexts[i][at] == s >> np.uint64(8)
             mass, escape = (x[at].astype(float) for x in self.plain[i])
@@ -119,38 +126,85 @@ class ByteModel:
             where = np.minimum(self.strings[i].searchsorted(s), len(self.strings[i]) - 1)
             hit = self.strings[i][where] == s
             out[left[hit]] += np.log10(self.counts[i][where[hit]] / mass[hit])
+            # Without mass, the longer context has excluded all that this one could add.
             missed = known & ~hit & (mass > 0)
-            out[left[missed]] += np.log10(np.maximum(escape[missed], 1e-9) / mass[missed])
+            out[left[missed]] += np.log10(escape[missed] / mass[missed])
             longer = np.where(known, at, -1)[~hit]
             left = left[~hit]
         out[left] -= np.log10(max(self.unseen, 1))
         return out
 
 
-def train(counts: DataFrame) -> ByteModel:
-    """Build the trie from the corpus counts.
+def levels_of(strings: np.ndarray, counts: np.ndarray, shortest: int, longest: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The trie's levels from strings of the longest length, by adding up the counts of those that end alike."""
+    return [summed([last_bytes(strings, length)], [counts]) for length in range(shortest, longest + 1)]
+
 
-    A byte string is kept if it makes up at least 1/NODES of all, so each level has NODES entries
-    at most, whatever the size of the collection; rarer ones add to their context's escapes.
+def string_prices(short: tuple[np.ndarray, np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that prices strings which come ordered by the last SHARED bytes of their context.
+
+    The longer contexts of a string end in the same bytes, so they come together with it. Such a
+    group has 2^24 strings at most.
     """
-    total = counts.where("kind = 0").agg(F.sum("n")).first()[0] or 0
-    levels, totals = [], []
-    often = counts.where((F.col("kind") >= 0) & (F.col("n") * NODES >= total)).select("kind", "item", "n").toArrow()
-    kind, item, n = (often[c].to_numpy() for c in ("kind", "item", "n"))
-    for i in range(ORDER + 1):
-        chosen = kind == i
-        strings, amount = item[chosen].astype(np.uint64), n[chosen]
-        order = np.argsort(strings)
-        levels.append((strings[order], amount[order]))
-        # A context was seen as often as it was a string of its own, but for those at a text's start.
-        totals.append((np.zeros(1, np.uint64), np.array([total])) if i == 0 else None)
-    contexts = counts.where("kind > 0").groupBy("kind", F.shiftright("item", 8).alias("context")).agg(F.sum("n").alias("n")).where(F.col("n") * NODES >= total).toArrow()
-    kind, item, n = (contexts[c].to_numpy() for c in ("kind", "context", "n"))
-    for i in range(1, ORDER + 1):
-        chosen = np.flatnonzero(kind == i)
-        chosen = chosen[np.argsort(item[chosen])]
-        totals[i] = (item[chosen].astype(np.uint64), n[chosen])
-    return ByteModel(levels, totals)
+    def price(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        items, n = rows["item"].to_numpy().astype(np.uint64), rows["n"].to_numpy()
+        seen = n > 0
+        model = ByteModel(levels_of(*short, 1, SHARED) + levels_of(items[seen], n[seen], SHARED + 1, ORDER + 1))
+        yield from pa.table([rows["item"], rows["n"], model.log10(items)], schema=PRICES).to_batches(1 << 16)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size, limit = [], 0, PRICED_AT_ONCE
+        for batch in batches:
+            held.append(batch)
+            size += batch.num_rows
+            if size < limit:
+                continue
+            rows = pa.Table.from_batches(held)
+            ending = rows["ending"].to_numpy()
+            whole = int(np.searchsorted(ending, ending[-1]))
+            if whole:
+                yield from price(rows[:whole])
+            held = rows[whole:].to_batches()
+            size -= whole
+            limit = max(PRICED_AT_ONCE, 2 * size)
+        if size:
+            yield from price(pa.Table.from_batches(held))
+
+    return run
+
+
+def priced_strings(counts: DataFrame) -> DataFrame:
+    """``item, n, price``: the log10 probability of every string's last byte, by the strings counted in the training texts."""
+    strings = counts.where(F.col("kind") == STRING)
+    short = strings.where("n > 0").groupBy(F.col("item").bitwiseAND((1 << 8 * SHARED) - 1).alias("item")).agg(F.sum("n").alias("n")).toArrow()
+    price = string_prices((short["item"].to_numpy().astype(np.uint64), short["n"].to_numpy().astype(np.int64)))
+    ending = F.shiftright("item", 8).bitwiseAND((1 << 8 * SHARED) - 1).alias("ending")
+    return strings.select("item", "n", ending).repartition("ending").sortWithinPartitions("ending").mapInArrow(price, "item long, n long, price double")
+
+
+def most_frequent(items: DataFrame, value: str) -> tuple[np.ndarray, np.ndarray]:
+    """Items in order, and their values: all those above some count, chosen so that there are COMMON at most."""
+    size = F.floor(8 * F.log2("n"))
+    total, least = 0, None
+    for row in items.where("n > 0").groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
+        total += row["count"]
+        if total > COMMON:
+            break
+        least = row["size"]
+    found = items.where((F.col("n") > 0) & (size >= F.lit(least))).select("item", value).toArrow()
+    item, values = found["item"].to_numpy().astype(np.int64), found[value].to_numpy()
+    order = np.argsort(item)
+    return item[order], values[order]
+
+
+def look_up(table: tuple[np.ndarray, np.ndarray], items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether the table holds each item, and the values of those that it does."""
+    keys, values = table
+    if not len(keys):
+        return np.zeros(len(items), bool), values[:0]
+    at = np.minimum(keys.searchsorted(items), len(keys) - 1)
+    known = keys[at] == items
+    return known, values[at[known]]
 
 
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -158,44 +212,49 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     Returns per input row ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``: tokens
     are the words and one end; ``base_score`` is the log10 probability by word frequencies (plus one), and
-    ``score`` that of the bytes by the trained model. A null text counts as empty. The most frequent
-    COMMON_WORDS words are sent to all tasks; the others, each rare, are joined.
+    ``score`` that of the bytes by the trained model. A null text counts as empty; very long texts are
+    scored whole; other columns are ignored. Frequent words and strings are sent to all tasks; the others are joined.
     """
     checkpoint_root(docs.sparkSession)
     context = docs.sparkSession.sparkContext
     counts = docs.select(F.col(id_col).cast("string"), text_col).mapInArrow(count_corpus, "kind int, item long, n long").groupBy("kind", "item").agg(F.sum("n").alias("n")).checkpoint()
     words = counts.where(F.col("kind") == WORD).select("item", "n")
     n_train, n_distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = words.orderBy(F.desc("n"), "item").limit(COMMON_WORDS).toArrow()
-    item, n = common["item"].to_numpy().astype(np.int64), common["n"].to_numpy()
-    order = np.argsort(item)
-    shared = context.broadcast((item[order], n[order], train(counts)))
+    strings = priced_strings(counts).checkpoint()
+    shared = context.broadcast((most_frequent(words, "n"), most_frequent(strings, "price")))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        item, n, model = shared.value
+        common_words, common_strings = shared.value
         for batch in batches:
             ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for a, b in slices(texts, 1 << 20):
+                docs = np.arange(b - a)
                 found, size = text_words(texts[a:b])
-                doc = np.concatenate([np.repeat(np.arange(b - a), size), np.arange(b - a)])
                 found = np.append(found, np.full(b - a, TEXT_END, np.uint64)).view(np.int64)
-                at = np.minimum(item.searchsorted(found), max(len(item) - 1, 0))
-                known = item[at] == found if len(item) else np.zeros(len(found), bool)
-                logs = np.bincount(doc[known], np.log10(n[at[known]] + 1.0), b - a)
-                rare = found[~known][np.argsort(doc[~known], kind="stable")]
-                cuts = np.cumsum(np.bincount(doc[~known], minlength=b - a))
-                strings, places = byte_strings(texts[a:b])
-                unique, back = np.unique(strings, return_inverse=True)
-                total = np.bincount(np.repeat(np.arange(b - a), places), model.log10(unique)[back], b - a)
+                bytes_, places = byte_strings(texts[a:b])
+                sums, rare = [], []
+                for table, items, doc in ((common_words, found, np.append(np.repeat(docs, size), docs)), (common_strings, bytes_.view(np.int64), np.repeat(docs, places))):
+                    known, values = look_up(table, items)
+                    sums.append((np.bincount(doc[known], minlength=b - a), np.bincount(doc[known], np.log10(values + 1.0) if table is common_words else values, b - a)))
+                    left = doc[~known]
+                    order = np.argsort(left, kind="stable")
+                    offsets = np.append(0, np.cumsum(np.bincount(left, minlength=b - a))).astype(np.int32)
+                    rare.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(items[~known][order])))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[a:b], pa.array([is_held_out(i) for i in ids[a:b]]), pa.array(size + 1), pa.array(np.bincount(doc[known], minlength=b - a)), pa.array(logs), pa.array(total), pa.array(np.split(rare, cuts[:-1]), pa.list_(pa.int64()))],
-                    names=["doc_id", "held_out", "n_tokens", "n_known", "logs", "score", "rare"],
+                    [batch.column(0)[a:b], pa.array([is_held_out(i) for i in ids[a:b]]), pa.array(size + 1), pa.array(sums[0][0]), pa.array(sums[0][1].astype(float)), pa.array(sums[1][1].astype(float)), *rare],
+                    names=["doc_id", "held_out", "n_tokens", "n_known", "logs", "score", "rare_words", "rare_strings"],
                 )
 
     kind = docs.select(id_col).schema[0].dataType
-    scored = docs.select(F.col(id_col).cast("string"), text_col).mapInArrow(score, "doc_id string, held_out boolean, n_tokens long, n_known long, logs double, score double, rare array<long>")
-    scored = scored.withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    rare = scored.select("row", F.explode("rare").alias("item")).join(words, "item").groupBy("row").agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))
-    known = F.col("n_known") + F.coalesce("more_known", F.lit(0))
-    base = F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) - F.col("n_tokens") * F.log10(F.lit(float(n_train + n_distinct + 1)))
-    return scored.join(rare, "row", "left").select(F.col("doc_id").cast(kind).alias("doc_id"), "held_out", "n_tokens", known.alias("n_known"), F.lit(n_train).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
+    columns = "doc_id string, held_out boolean, n_tokens long, n_known long, logs double, score double, rare_words array<long>, rare_strings array<long>"
+    scored = docs.select(F.col(id_col).cast("string"), text_col).mapInArrow(score, columns).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    rare = scored.select("row", F.lit(WORD).alias("kind"), F.explode("rare_words").alias("item")).unionByName(
+        scored.select("row", F.lit(STRING).alias("kind"), F.explode("rare_strings").alias("item")))
+    none = F.lit(0.0)
+    values = words.select(F.lit(WORD).alias("kind"), "item", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("logs"), none.alias("price")).unionByName(
+        strings.select(F.lit(STRING).alias("kind"), "item", F.lit(0).alias("known"), none.alias("logs"), "price"))
+    more = rare.join(values, ["kind", "item"]).groupBy("row").agg(F.sum("known").alias("more_known"), F.sum("logs").alias("more_logs"), F.sum("price").alias("more_score"))
+    base = F.col("logs") + F.coalesce("more_logs", none) - F.col("n_tokens") * F.log10(F.lit(float(n_train + n_distinct + 1)))
+    return scored.join(more, "row", "left").select(
+        F.col("doc_id").cast(kind).alias("doc_id"), "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
+        F.lit(n_train).cast("long").alias("train_tokens"), base.alias("base_score"), (F.col("score") + F.coalesce("more_score", none)).alias("score"))
