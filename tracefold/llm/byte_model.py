@@ -15,10 +15,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracefold.llm.hashing import slices, text_words
+from tracefold.llm.hashing import MULTIPLIER, slices, text_words
 from tracefold.session import checkpoint_root
 
 ORDER = 5  # longest context, in bytes
@@ -63,10 +63,16 @@ def count_corpus(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often the training texts hold each word and byte string. Strings of the other texts come with a count of 0."""
     held: dict[int, tuple[list, list]] = {WORD: ([], []), STRING: ([], [])}
 
+    def merge() -> int:
+        for items, counts in held.values():
+            if len(items) > 1:
+                items[:], counts[:] = ([x] for x in summed(items, counts))
+        return sum(len(x) for items, _ in held.values() for x in items)
+
     def send() -> Iterator[pa.RecordBatch]:
+        merge()
         for kind, (items, counts) in held.items():
-            if items:
-                values, n = summed(items, counts)
+            for values, n in zip(items, counts):
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), kind, np.int32)), pa.array(values.view(np.int64)), pa.array(n)], schema=COUNTS)
             items.clear(), counts.clear()
 
@@ -74,14 +80,14 @@ def count_corpus(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
         for trained in (True, False):
             chosen = [t for i, t in zip(ids, texts) if is_held_out(i) != trained]
-            for a, b in slices(chosen, 1 << 20):
+            for a, b in slices(chosen, 1 << 21):
                 found = {STRING: byte_strings(chosen[a:b])[0]}
                 if trained:
                     found[WORD] = np.append(text_words(chosen[a:b])[0], np.full(b - a, TEXT_END, np.uint64))
                 for kind, items in found.items():
                     values, n = np.unique(items, return_counts=True)
                     held[kind][0].append(values), held[kind][1].append(n * trained)
-                if sum(len(x) for items, _ in held.values() for x in items) > 1 << 22:
+                if sum(len(x) for items, _ in held.values() for x in items) > 1 << 22 and merge() > 1 << 21:
                     yield from send()
     yield from send()
 
@@ -182,8 +188,41 @@ def priced_strings(counts: DataFrame) -> DataFrame:
     return strings.select("item", "n", ending).repartition("ending").sortWithinPartitions("ending").mapInArrow(price, "item long, n long, price double")
 
 
-def most_frequent(items: DataFrame, value: str) -> tuple[np.ndarray, np.ndarray]:
-    """Items in order, and their values: all those above some count, chosen so that there are COMMON at most."""
+def slot_of(keys: np.ndarray, bits: int, table: int) -> np.ndarray:
+    """Each key's slot among 2^bits; every table spreads the keys in its own way."""
+    factor = np.uint64(int(MULTIPLIER) * (2 * table + 1) % (1 << 64))
+    return (keys.view(np.uint64) * factor >> np.uint64(64 - bits)).view(np.int64)
+
+
+class Lookup:
+    """Values by 64-bit key, in hash tables with one key a slot. A key whose slot is taken goes to the next, smaller table."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.tables = []
+        while len(keys):
+            bits = len(keys).bit_length() + 1
+            slot_keys, slot_values = np.zeros(1 << bits, np.int64), np.full(1 << bits, np.nan)
+            slot = slot_of(keys, bits, len(self.tables))
+            slot_keys[slot], slot_values[slot] = keys, values
+            self.tables.append((bits, slot_keys, slot_values))
+            left = slot_keys[slot] != keys
+            keys, values = keys[left], values[left]
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The keys' values, NaN for those not held."""
+        out = np.full(len(keys), np.nan)
+        left = np.arange(len(keys))
+        for number, (bits, slot_keys, slot_values) in enumerate(self.tables):
+            asked = keys[left]
+            slot = slot_of(asked, bits, number)
+            same = slot_keys[slot] == asked
+            out[left[same]] = slot_values[slot[same]]
+            left = left[~same]
+        return out
+
+
+def most_frequent(items: DataFrame, value: Column) -> Lookup:
+    """The values of all items above some count, chosen so that there are COMMON at most."""
     size = F.floor(8 * F.log2("n"))
     total, least = 0, None
     for row in items.where("n > 0").groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
@@ -191,20 +230,8 @@ def most_frequent(items: DataFrame, value: str) -> tuple[np.ndarray, np.ndarray]
         if total > COMMON:
             break
         least = row["size"]
-    found = items.where((F.col("n") > 0) & (size >= F.lit(least))).select("item", value).toArrow()
-    item, values = found["item"].to_numpy().astype(np.int64), found[value].to_numpy()
-    order = np.argsort(item)
-    return item[order], values[order]
-
-
-def look_up(table: tuple[np.ndarray, np.ndarray], items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether the table holds each item, and the values of those that it does."""
-    keys, values = table
-    if not len(keys):
-        return np.zeros(len(items), bool), values[:0]
-    at = np.minimum(keys.searchsorted(items), len(keys) - 1)
-    known = keys[at] == items
-    return known, values[at[known]]
+    found = items.where((F.col("n") > 0) & (size >= F.lit(least))).select("item", value.alias("value")).toArrow()
+    return Lookup(found["item"].to_numpy().astype(np.int64), found["value"].to_numpy())
 
 
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -221,7 +248,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     words = counts.where(F.col("kind") == WORD).select("item", "n")
     n_train, n_distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     strings = priced_strings(counts).checkpoint()
-    shared = context.broadcast((most_frequent(words, "n"), most_frequent(strings, "price")))
+    shared = context.broadcast((most_frequent(words, F.log10(F.col("n") + 1)), most_frequent(strings, F.col("price"))))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common_words, common_strings = shared.value
@@ -234,8 +261,9 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                 bytes_, places = byte_strings(texts[a:b])
                 sums, rare = [], []
                 for table, items, doc in ((common_words, found, np.append(np.repeat(docs, size), docs)), (common_strings, bytes_.view(np.int64), np.repeat(docs, places))):
-                    known, values = look_up(table, items)
-                    sums.append((np.bincount(doc[known], minlength=b - a), np.bincount(doc[known], np.log10(values + 1.0) if table is common_words else values, b - a)))
+                    values = table.find(items)
+                    known = ~np.isnan(values)
+                    sums.append((np.bincount(doc[known], minlength=b - a), np.bincount(doc[known], values[known], b - a)))
                     left = doc[~known]
                     order = np.argsort(left, kind="stable")
                     offsets = np.append(0, np.cumsum(np.bincount(left, minlength=b - a))).astype(np.int32)
