@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -195,18 +196,26 @@ def slot_of(keys: np.ndarray, bits: int, table: int) -> np.ndarray:
 
 
 class Lookup:
-    """Values by 64-bit key, in hash tables with one key a slot. A key whose slot is taken goes to the next, smaller table."""
+    """Values by 64-bit key, in hash tables with one key a slot. A key whose slot is taken goes to the next, smaller table.
+
+    Each worker builds the tables when it first needs them, since they take several times the space of the pairs sent to it.
+    """
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
-        self.tables = []
+        self.keys, self.values = keys, values
+
+    @cached_property
+    def tables(self) -> list[tuple[int, np.ndarray, np.ndarray]]:
+        tables, keys, values = [], self.keys, self.values
         while len(keys):
             bits = len(keys).bit_length() + 1
             slot_keys, slot_values = np.zeros(1 << bits, np.int64), np.full(1 << bits, np.nan)
-            slot = slot_of(keys, bits, len(self.tables))
+            slot = slot_of(keys, bits, len(tables))
             slot_keys[slot], slot_values[slot] = keys, values
-            self.tables.append((bits, slot_keys, slot_values))
+            tables.append((bits, slot_keys, slot_values))
             left = slot_keys[slot] != keys
             keys, values = keys[left], values[left]
+        return tables
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The keys' values, NaN for those not held."""
