@@ -24,7 +24,8 @@ from tracefold.llm.packing import best_fit, pack
 from tracefold.llm.private_data import emails, mask_private_data, private_spans, proposed_spans
 from tracefold.llm.quality import keep_good_documents, quality_rules
 from tracefold.llm.sharding import shard_documents
-from tracefold.llm.similar_texts import keep_one_of_each, similar_groups
+from tracefold.llm.shingles import shingle_sets
+from tracefold.llm.similar_texts import keep_one_of_each, open_segments, parity_sketches, similar_groups
 from tracefold.llm.token_counts import count_tokens, token_counts
 from tracefold.llm.tokens import Encoder
 from tracefold.llm.top_products import top_products
@@ -76,6 +77,20 @@ def test_similar_groups_match_all_pairs(docs):
     assert sorted(r["doc_id"] for r in kept.where("doc_id is not null").collect()) == sorted({*group.values()})
 
 
+def test_segments_with_the_same_texts_are_kept_once(spark):
+    rows = [(s, k, k) for s in (1, 2, 3) for k in (10, 11)] + [(4, 10, 10), (4, 12, 12), (5, 10, 7), (5, 11, 7)]
+    found = open_segments(spark.createDataFrame(rows, "signature long, key long, root long")).orderBy("signature", "key").collect()
+    assert [(r.signature, r.key) for r in found] == [(1, 10), (1, 11), (4, 10), (4, 12)]
+
+
+def test_sketches_differ_in_no_more_bits_than_sets_in_values():
+    words = [f"w{i}" for i in range(3000)]
+    sets = shingle_sets([" ".join(words[a:b]) for a, b in ((0, 100), (0, 120), (50, 3000), (90, 91))])
+    values, bits = np.split(sets.values, sets.ends[:-1]), [np.unpackbits(s.view(np.uint8)) for s in parity_sketches(sets)]
+    for i, j in itertools.combinations(range(4), 2):
+        assert 0 < (bits[i] != bits[j]).sum() <= len(np.setxor1d(values[i], values[j]))
+
+
 def test_one_text_of_each_group_stays_though_ids_repeat(spark):
     a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
     rows = [(5, a), (5, b), (3, b), (7, a), (7, a), (None, c), (None, c), (8, None), (8, None)]
