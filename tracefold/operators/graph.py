@@ -116,13 +116,14 @@ def critical_paths(nodes: DataFrame) -> DataFrame:
     end-to-end duration. Each step joins only the current path ends (one per
     root) to the table of last-ending children; a path never revisits a
     span, so the walk ends after at most as many steps as the deepest tree.
-    Each step's frontier and finished paths are checkpointed once.
+    The last-ending children, and each step's frontier and finished paths, are
+    checkpointed once, so no step reads the records again.
     """
     checkpoint_root(nodes.sparkSession)
     timed = nodes.where(F.col("end").isNotNull())
     last_child = timed.where(F.col("parent").isNotNull()).groupBy("traceId", "parent").agg(
         F.min(F.struct((-F.col("end")).alias("neg_end"), F.col("id"), F.col("service"))).alias("c")
-    ).select("traceId", F.col("parent").alias("cur"), F.col("c.id").alias("next_id"), F.col("c.service").alias("next_service"))
+    ).select("traceId", F.col("parent").alias("cur"), F.col("c.id").alias("next_id"), F.col("c.service").alias("next_service")).checkpoint()
     roots = nodes.where(F.col("parent").isNull())
     frontier = roots.select(
         "traceId", F.col("id").alias("root_id"), F.col("id").alias("cur"),

@@ -11,7 +11,7 @@ from tracefold.sources import tables
 
 def _nodes(spark: SparkSession, base_dir: str) -> DataFrame:
     checkpoint_root(spark)
-    return G.span_nodes(tables.messages(spark, base_dir))
+    return G.span_nodes(tables.messages(spark, base_dir)).checkpoint()
 
 
 def span_depths(spark: SparkSession, base_dir: str) -> DataFrame:
