@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracefold.session import checkpoint_root
 from tracefold.sources.schemas import SUMMARY_COLUMNS, SUMMARY_SCHEMA
 
 
@@ -29,13 +30,15 @@ def _comparable(traces: DataFrame) -> DataFrame:
 
 def export_trace_documents(spark: SparkSession, traces: DataFrame, path: str) -> DataFrame:
     """Write the documents to ``path``, read them back and check that they
-    parse to exactly the summaries. Returns the documents as read back."""
+    parse to exactly the summaries. Returns the documents as read back.
+    The summaries are computed once, for both the documents and the check."""
+    checkpoint_root(spark)
+    traces = traces.checkpoint()
     trace_docs(traces).write.mode("overwrite").parquet(path)
     back = spark.read.parquet(path)
-    expected = _comparable(traces)
-    got = _comparable(parse_trace_docs(back))
-    missing = expected.exceptAll(got).limit(1).count()
-    extra = got.exceptAll(expected).limit(1).count()
-    if missing or extra:
+    expected = _comparable(traces).withColumn("times", F.lit(1))
+    got = _comparable(parse_trace_docs(back)).withColumn("times", F.lit(-1))
+    differing = expected.unionByName(got).groupBy(*SUMMARY_COLUMNS).agg(F.sum("times").alias("times")).where("times != 0")
+    if not differing.isEmpty():
         raise ValueError(f"trace documents at {path} do not read back as the summaries")
     return back.select("traceId", "doc")
