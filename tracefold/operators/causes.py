@@ -21,7 +21,7 @@ def timed_spans(messages: DataFrame) -> DataFrame:
 
     ``half`` tells a call's server half (annotated ``sr``) from its client half (``cs``).
     """
-    records = parsed_records(messages).where(F.col("elements").isNotNull())
+    records = parsed_records(messages).where(F.col("spans").isNotNull())
     rows = records.select("msg_id", F.posexplode("spans").alias("at", "span"), "elements")
     notes = J.as_array(J.vget(F.get("elements", F.col("at")), "$.annotations"))
     signs = F.transform(notes, lambda a: J.vtext(J.vget(a, "$.value")))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tracefold.functions import json as J
 from tracefold.functions import time as TM
-from tracefold.functions.spans import typed_spans
+from tracefold.functions.spans import SPAN_TYPE, typed_spans
 from tracefold.operators.records import materialize
 from tracefold.operators.spans import marks, span_document
 from tracefold.sources.schemas import DETAIL_COLUMNS
@@ -44,7 +44,7 @@ def reread_spans(rows: DataFrame) -> DataFrame:
     ``element`` (its JSON) and ``span`` (typed). ``span.bad_detail`` is true if it can't be stored."""
     fields = F.map_filter(F.try_variant_get("parsed", "$", "map<string,variant>"), lambda k, v: ~k.isin(*MARK_FIELDS))
     parsed = _documents(rows, element=F.to_variant_object(fields))
-    return materialize(parsed, [*rows.columns, "element"], span=F.get(typed_spans(F.array("element")), F.lit(0)))
+    return materialize(parsed, [*rows.columns, "element"], span=F.get(typed_spans(F.array(J.vget(F.col("element"), "$", SPAN_TYPE))), F.lit(0)))
 
 
 def reindexed(spans: DataFrame, tz: str) -> DataFrame:
