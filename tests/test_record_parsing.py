@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from tracefold.operators import fragments as FR
 from tracefold.operators import records as R
+from tracefold.operators import spans as SP
 from tracefold.sources.schemas import MESSAGE_SCHEMA
 
 
@@ -22,3 +25,8 @@ def test_unwrapping_reads_no_tags(spark):
 def test_fragments_build_no_variant_per_tag_or_element(spark):
     plan = _plan(FR.fragment_rows(_records(spark)))
     assert "binaryAnnotations" in plan and "ArrayType(VariantType" not in plan
+
+
+def test_a_span_travels_without_the_elements_of_its_record(spark):
+    plan = _plan(SP.kept_detail_spans(_records(spark)).select("msg_id", "element"))
+    assert "element" in plan and not re.search(r"elements#\d+\[|get\(elements#|posexplode", plan)
