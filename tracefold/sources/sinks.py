@@ -165,6 +165,10 @@ class DetailStore:
             if n.startswith(f"{kind}=") and (not complete or path_exists(self.spark, f"{root}/{n}/_SUCCESS"))
         )
 
+    def _complete(self, kind: str) -> list[int]:
+        """Batch numbers of the folders of a kind whose write has ended, in order."""
+        return [n[0] for n in self._labels(kind)]
+
     def _folder(self, kind: str, label: tuple[int, ...]) -> str:
         return f"{self.path}/{kind}s/{kind}={'.'.join(map(str, label))}"
 
@@ -185,7 +189,7 @@ class DetailStore:
 
     def next_batch(self) -> int:
         """The first number above those of all batches and snapshots."""
-        return max([0, *(n[0] for n in self._labels("snapshot")), *(n[0] + 1 for n in self._labels("batch"))])
+        return max([0, *self._complete("snapshot"), *(n + 1 for n in self._complete("batch"))])
 
     def apply(self, new_rows: DataFrame, batch_id: int) -> None:
         """Upsert the detail rows of one batch. ``new_rows`` carry the order
