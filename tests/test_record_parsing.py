@@ -6,6 +6,7 @@ import re
 
 from tracefold.operators import fragments as FR
 from tracefold.operators import records as R
+from tracefold.operators import reports as RP
 from tracefold.operators import spans as SP
 from tracefold.sources.schemas import MESSAGE_SCHEMA
 
@@ -30,3 +31,8 @@ def test_fragments_build_no_variant_per_tag_or_element(spark):
 def test_a_span_travels_without_the_elements_of_its_record(spark):
     plan = _plan(SP.kept_detail_spans(_records(spark)).select("msg_id", "element"))
     assert "element" in plan and not re.search(r"elements#\d+\[|get\(elements#|posexplode", plan)
+
+
+def test_tags_and_urls_are_read_without_typing_spans(spark):
+    for df in (SP.span_tags(_records(spark)), RP.distinct_urls(_records(spark))):
+        assert "binaryAnnotations" in _plan(df) and "bad_summary" not in _plan(df)
