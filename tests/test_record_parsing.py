@@ -36,3 +36,7 @@ def test_a_span_travels_without_the_elements_of_its_record(spark):
 def test_tags_and_urls_are_read_without_typing_spans(spark):
     for df in (SP.span_tags(_records(spark)), RP.distinct_urls(_records(spark))):
         assert "binaryAnnotations" in _plan(df) and "bad_summary" not in _plan(df)
+
+
+def test_typed_spans_leave_their_tags_behind(spark):
+    assert "tags" not in SP.span_rows(_records(spark)).columns
