@@ -7,6 +7,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tracefold.llm import byte_model
@@ -80,3 +81,11 @@ def test_strings_are_priced_alike_in_small_groups(spark, monkeypatch):
     whole = pa.Table.from_batches(price(iter(rows.to_batches())))
     monkeypatch.setattr(byte_model, "PRICED_AT_ONCE", 5)
     assert pa.Table.from_batches(price(iter(rows.to_batches(3)))).equals(whole) and len(whole) == len(strings)
+
+
+def test_a_lookup_keeps_no_second_copy_of_its_pairs():
+    keys = np.arange(1, 5000)
+    table = byte_model.Lookup(keys, keys / 2)
+    found = table.find(np.append(keys, 9999))
+    assert (found[:-1] == keys / 2).all() and np.isnan(found[-1])
+    assert table.keys is None and table.values is None
